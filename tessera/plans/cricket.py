@@ -25,6 +25,11 @@ DELIVERY_FILLS = {
     "fielder": "No fielder",
     "extras_type": "No extra",
 }
+DELIVERIES_COLUMNS = [
+    "id", "inning", "over", "ball", "batsman", "non_striker", "bowler", "batsman_runs", "extra_runs", "total_runs",
+    "non_boundary", "is_wicket", "dismissal_kind", "player_dismissed", "fielder", "extras_type", "batting_team",
+    "bowling_team",
+]
 MATCHES_SCHEMA = (
     "id bigint, city string, date string, player_of_match string, venue string, neutral_venue int, team1 string, "
     "team2 string, toss_winner string, toss_decision string, winner string, result string, result_margin double, "
@@ -287,3 +292,9 @@ SELECT team, count(*) AS played, count(*) FILTER (WHERE winner = team) AS wins,
             ELSE count(*) FILTER (WHERE winner = team) * 100.0 / count(winner) END AS win_percent
 FROM t GROUP BY team
 """
+
+FILL_DELIVERIES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) - count("{c}") AS nulls_before,
+        {'0' if c in DELIVERY_FILLS else f'count(*) - count("{c}")'} AS nulls_after FROM deliveries"""
+    for c in DELIVERIES_COLUMNS
+)

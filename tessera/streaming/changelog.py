@@ -35,13 +35,13 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def _attempt_id() -> str:
+def attempt_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_changes(out: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{out}/batch_id={batch_id}/attempt={_attempt_id()}")
+        batch.write.mode("errorifexists").parquet(f"{out}/batch_id={batch_id}/attempt={attempt_id()}")
 
     return write
 
