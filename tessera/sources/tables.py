@@ -21,3 +21,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism if it has fewer partitions.
+
+    For CPU-heavy per-row work (parsing lines, scanning HTML) on inputs stored
+    in few files or row groups.  Large inputs already scan in many partitions
+    and are returned unchanged, so no shuffle is added there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

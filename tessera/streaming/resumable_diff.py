@@ -32,7 +32,7 @@ from tessera.session import new_work_dir
 from tessera.sources.snapshot import parse_lines
 from tessera.streaming.changelog import attempt_id, latest_attempts, stream_table
 
-BUCKETS = 64
+BUCKETS = 32
 BUCKETS_PER_BATCH = 8
 
 
@@ -51,11 +51,12 @@ def _prepare(spark: SparkSession, base: str, work: str, buckets: int) -> None:
     )
 
 
-def _work_list(spark: SparkSession, work: str) -> None:
+def _work_list(spark: SparkSession, work: str, buckets: int) -> None:
     prepared = spark.readStream.schema(spark.read.parquet(f"{work}/prepared").schema).parquet(f"{work}/prepared")
     (
         prepared.select("bucket")
         .dropDuplicates(["bucket"])
+        .repartition(buckets, "bucket")
         .writeStream.format("json")
         .option("path", f"{work}/todo")
         .option("checkpointLocation", f"{work}/todo-checkpoint")
@@ -108,19 +109,21 @@ def diff_files_resumable(
     base: str,
     work: str | None = None,
     buckets: int = BUCKETS,
-    per_batch: int = 1,
+    per_batch: int = BUCKETS_PER_BATCH,
     after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Run (or resume) the comparison in ``work`` and return the report.
 
     ``per_batch`` is the number of work-list files per micro-batch; the work
-    list is written by one small job, so the buckets per file follow its task
-    layout.  ``after_batch`` is called with each finished batch id (progress
+    list is hash-partitioned by bucket into ``buckets`` files, so a file holds
+    about one bucket and a micro-batch about ``per_batch`` buckets.  Choose
+    ``buckets`` so that one bucket of rows fits the time you can afford to
+    redo after a stop.  ``after_batch`` is called with each finished batch id (progress
     reporting); an exception raised there stops the job, and calling this
     function again with the same ``work`` resumes it.
     """
     work = work or new_work_dir(spark, "diff-resumable")
     _prepare(spark, base, work, buckets)
-    _work_list(spark, work)
+    _work_list(spark, work, buckets)
     _compare(spark, work, per_batch, after_batch)
     return report(spark, work)

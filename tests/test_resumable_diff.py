@@ -31,11 +31,11 @@ def test_stop_and_resume(spark, tmp_path):
             raise Stop("stopped for the test")
 
     with pytest.raises(Exception):
-        resumable_diff.diff_files_resumable(spark, base, work, buckets=16, after_batch=stop_at_second)
+        resumable_diff.diff_files_resumable(spark, base, work, buckets=16, per_batch=2, after_batch=stop_at_second)
     partial = resumable_diff.report(spark, work).count()
     assert partial > 0
     resumed = []
-    got = resumable_diff.diff_files_resumable(spark, base, work, buckets=16, after_batch=resumed.append)
+    got = resumable_diff.diff_files_resumable(spark, base, work, buckets=16, per_batch=2, after_batch=resumed.append)
     # the interrupted batch is replayed once; the batch before it is not redone
     assert resumed[0] == seen[-1]
     assert seen[0] not in resumed
