@@ -100,6 +100,23 @@ def price_quantiles(housing: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def owner_addresses(housing: DataFrame) -> DataFrame:
+    """Owner street, city and state of every sale, and how many of the three are missing.
+
+    The parts are the third-from-last, second-from-last and last
+    comma-separated pieces of ``OwnerAddress`` (spaces kept, empty pieces
+    null), the same split the cleaning plan stores.  A narrow projection: no
+    shuffle, and the scan reads two columns.
+    """
+    parts = [part_from_right("OwnerAddress", n) for n in (3, 2, 1)]
+    missing = sum(F.when(p.isNull(), F.lit(1)).otherwise(F.lit(0)) for p in parts)
+    return housing.select(
+        "UniqueID", "OwnerAddress",
+        parts[0].alias("OwnerStreetAdress"), parts[1].alias("OwnerCity"), parts[2].alias("OwnerState"),
+        missing.cast("int").alias("missing_parts"),
+    )
+
+
 def vacant_counts(housing: DataFrame) -> DataFrame:
     stages = F.array(
         F.struct(F.lit("before").alias("stage"), F.col("SoldAsVacant").alias("value")),
@@ -141,6 +158,10 @@ def housing_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return price_quantiles(_housing(spark, base))
 
 
+def housing_owner_addresses(spark: SparkSession, base: str) -> DataFrame:
+    return owner_addresses(_housing(spark, base))
+
+
 def housing_vacant_counts(spark: SparkSession, base: str) -> DataFrame:
     return vacant_counts(_housing(spark, base))
 
@@ -197,6 +218,13 @@ SELECT ltrim(PropertyCity) AS city, CAST(year(SaleDateConverted) AS INTEGER) AS
 FROM ({CLEAN_SQL}) GROUP BY 1, 2
 """
 
+OWNER_ADDRESSES_SQL = f"""
+SELECT UniqueID, OwnerAddress, {_part(3)} AS OwnerStreetAdress, {_part(2)} AS OwnerCity, {_part(1)} AS OwnerState,
+       CAST(({_part(3)}) IS NULL AS INTEGER) + CAST(({_part(2)}) IS NULL AS INTEGER)
+         + CAST(({_part(1)}) IS NULL AS INTEGER) AS missing_parts
+FROM housing
+"""
+
 VACANT_COUNTS_SQL = """
 SELECT 'before' AS stage, SoldAsVacant AS value, count(*) AS n FROM housing GROUP BY 2
 UNION ALL

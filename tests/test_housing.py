@@ -18,6 +18,7 @@ CASES = [
     (housing.housing_duplicates, housing.DUPLICATES_SQL),
     (housing.housing_price_by_city_year, housing.PRICE_BY_CITY_YEAR_SQL),
     (housing.housing_vacant_counts, housing.VACANT_COUNTS_SQL),
+    (housing.housing_owner_addresses, housing.OWNER_ADDRESSES_SQL),
 ]
 
 
@@ -49,6 +50,22 @@ def test_address_splits(spark):
     ]
 
 
+def test_owner_address_missing_parts(spark):
+    df = spark.createDataFrame(
+        [(1, "1 ELM ST, TOWN, TN"), (2, "TOWN, TN"), (3, None), (4, "X,,Y"), (5, "")],
+        "UniqueID long, OwnerAddress string",
+    )
+    got = {r.UniqueID: (r.OwnerStreetAdress, r.OwnerCity, r.OwnerState, r.missing_parts)
+           for r in housing.owner_addresses(df).collect()}
+    assert got == {
+        1: ("1 ELM ST", " TOWN", " TN", 0),
+        2: (None, "TOWN", " TN", 1),
+        3: (None, None, None, 3),
+        4: ("X", None, "Y", 1),
+        5: (None, None, None, 3),
+    }
+
+
 def test_backfill_and_dedup_rules(spark):
     d = dt.datetime(2020, 1, 1)
     p = Decimal("1.00")
