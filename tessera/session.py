@@ -19,7 +19,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """A session with the settings these jobs are written for.
 
     AQE stays on so that joins on pre-aggregated sides can switch to
-    broadcast at run time and skewed join partitions are split.
+    broadcast at run time and skewed join partitions are split.  Streaming
+    state (running totals per key) lives in RocksDB, off the JVM heap, since it
+    grows with the number of keys.
     """
     return (
         SparkSession.builder.master(master)
@@ -30,6 +32,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 

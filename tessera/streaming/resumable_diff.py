@@ -5,7 +5,9 @@ folder, so a restart continues where the last run stopped and finished work
 is not redone:
 
 1. **prepare** -- the raw lines stream into a parsed, narrow table
-   partitioned by a hash bucket of the key (file sink: exactly-once).
+   partitioned by a hash bucket of the key (file sink: exactly-once), a
+   bounded number of input files per micro-batch so that a stop during this
+   step also loses at most one batch.
 2. **work list** -- the distinct bucket numbers of the prepared table
    (``dropDuplicates`` on a stream, file sink: exactly-once).
 3. **compare** -- the work list is read as a stream, a few buckets per
@@ -34,10 +36,11 @@ from tessera.streaming.changelog import attempt_id, latest_attempts, stream_tabl
 
 BUCKETS = 32
 BUCKETS_PER_BATCH = 8
+FILES_PER_PREPARE_BATCH = 64
 
 
-def _prepare(spark: SparkSession, base: str, work: str, buckets: int) -> None:
-    lines = stream_table(spark, base, "snapshot_lines")
+def _prepare(spark: SparkSession, base: str, work: str, buckets: int, files_per_batch: int = FILES_PER_PREPARE_BATCH) -> None:
+    lines = stream_table(spark, base, "snapshot_lines", files_per_batch)
     rows = parse_lines(lines).select("snapshot", *dict.fromkeys(["line_no", *KEY, *PAIR_ORDER[:-1], *MANDATORY]))
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int"))
     (
@@ -111,6 +114,7 @@ def diff_files_resumable(
     buckets: int = BUCKETS,
     per_batch: int = BUCKETS_PER_BATCH,
     after_batch: Callable[[int], None] | None = None,
+    files_per_prepare_batch: int = FILES_PER_PREPARE_BATCH,
 ) -> DataFrame:
     """Run (or resume) the comparison in ``work`` and return the report.
 
@@ -118,12 +122,14 @@ def diff_files_resumable(
     list is hash-partitioned by bucket into ``buckets`` files, so a file holds
     about one bucket and a micro-batch about ``per_batch`` buckets.  Choose
     ``buckets`` so that one bucket of rows fits the time you can afford to
-    redo after a stop.  ``after_batch`` is called with each finished batch id (progress
-    reporting); an exception raised there stops the job, and calling this
-    function again with the same ``work`` resumes it.
+    redo after a stop; ``files_per_prepare_batch`` bounds the input files
+    parsed per micro-batch of the prepare step.  ``after_batch`` is called
+    with each finished batch id (progress reporting); an exception raised
+    there stops the job, and calling this function again with the same
+    ``work`` resumes it.
     """
     work = work or new_work_dir(spark, "diff-resumable")
-    _prepare(spark, base, work, buckets)
+    _prepare(spark, base, work, buckets, files_per_prepare_batch)
     _work_list(spark, work, buckets)
     _compare(spark, work, per_batch, after_batch)
     return report(spark, work)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tessera.plans import snapshots
@@ -41,3 +43,16 @@ def test_stop_and_resume(spark, tmp_path):
     assert seen[0] not in resumed
     expected = duck(base, snapshots.DIFF_SQL)
     assert_same_rows(got.select(*expected.columns), expected)
+
+
+def test_prepare_runs_in_file_batches(spark, tmp_path):
+    base = dataset("sf0.01")
+    split = str(tmp_path / "split")
+    lines = spark.read.parquet(os.path.join(base, "snapshot_lines.parquet"))
+    lines.repartition(3).write.parquet(os.path.join(split, "snapshot_lines.parquet"))
+    work = str(tmp_path / "w")
+    got = resumable_diff.diff_files_resumable(spark, split, work, buckets=4, files_per_prepare_batch=1)
+    commits = [f for f in os.listdir(os.path.join(work, "prepared-checkpoint", "commits")) if not f.startswith(".")]
+    assert len(commits) == 3
+    expected = duck(base, snapshots.DIFF_SQL)
+    assert_same_rows(got.select(*expected.columns), expected)
