@@ -21,6 +21,7 @@ CASES = [
     (snapshots.diff_mismatch_only, snapshots.DIFF_MISMATCH_ONLY_SQL),
     (snapshots.snapshot_diff_summary, snapshots.DIFF_SUMMARY_SQL),
     (snapshots.snapshot_sorted_write, snapshots.SORTED_POSITIONS_SQL),
+    (snapshots.snapshot_report_roundtrip, snapshots.REPORT_ROUNDTRIP_SQL),
 ]
 
 
@@ -107,3 +108,16 @@ def test_sorted_write_files_follow_order(spark, tmp_path):
         assert written.count() == int((expected.snapshot == snap).sum())
     first = positions.where("sorted_position = 1").count()
     assert first == 2
+
+
+def test_roundtrip_counts_multisets(spark):
+    schema = "a string, b boolean"
+    written = [("x", True), ("x", True), ("", False), (None, None), ("y", True)]
+    read_back = [("x", True), (None, False), (None, None), ("y", True), ("y", True)]
+    got = snapshots.roundtrip_counts(spark.createDataFrame(written, schema), spark.createDataFrame(read_back, schema))
+    # brute force: count each distinct row on both sides
+    from collections import Counter
+
+    w, r = Counter(written), Counter(read_back)
+    expected = (len(written), len(read_back), sum((w - r).values()), sum((r - w).values()))
+    assert tuple(got.first()) == expected == (5, 5, 2, 2)
