@@ -47,11 +47,13 @@ def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> Data
 
     summaries = values.mapInPandas(summarize, "value string, c long")
     merged = summaries.groupBy("value").agg(F.sum("c").alias("c"))
-    # The merged table has at most k rows per input partition; ranking it is small.
-    ranked = merged.withColumn("__r", F.row_number().over(Window.orderBy(F.col("c").desc(), F.col("value"))))
-    cut = ranked.where(F.col("__r") == k + 1).select(F.max("c")).scalar()
+    # Only the k + 1 largest merged counters matter: the (k+1)-th is the cut and
+    # every value below it estimates at most zero.  ``orderBy().limit()`` keeps
+    # k + 1 rows per partition before merging, so no task sees all counters;
+    # the window below runs over those k + 1 rows only.
+    top = merged.orderBy(F.col("c").desc(), F.col("value").asc()).limit(k + 1)
+    everything = Window.partitionBy()
+    cut = F.when(F.count(F.lit(1)).over(everything) == k + 1, F.min("c").over(everything)).otherwise(F.lit(0))
     total = values.select(F.count(F.lit(1))).scalar()
-    est = ranked.withColumn("n_est", F.col("c") - F.coalesce(cut, F.lit(0))).where(
-        F.col("n_est") >= F.lit(support - error) * total
-    )
+    est = top.withColumn("n_est", F.col("c") - cut).where(F.col("n_est") >= F.lit(support - error) * total)
     return est.select(F.col("value").alias(col), F.col("n_est").cast("long"))
