@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import checked_broadcast
+from tessera.session import checkpoint_root
+
+GROUPS_BROADCAST_BOUND = 100_000
+
 
 def value_counts(df: DataFrame, col: str, n_col: str = "n") -> DataFrame:
     """Count of each non-null value of ``col``, most frequent first, then by value."""
@@ -54,6 +59,11 @@ def histogram(df: DataFrame, value: str, group_cols: Sequence[str] = (), bins: i
     widened by 0.5 on both sides.  All bins appear, empty ones with 0.
     Bin membership is decided against the same ``lo``/``hi`` that are
     reported, so counts and edges always agree.
+
+    The per-group range table is checkpointed (one row per group) and
+    broadcast when it holds at most ``GROUPS_BROADCAST_BOUND`` rows, so a
+    histogram over few groups -- or none -- never sends a whole group's values
+    to one join task; beyond the bound it is an ordinary shuffle join.
     """
     keys = list(group_cols) or ["__all"]
     source = df if group_cols else df.withColumn("__all", F.lit(0))
@@ -66,6 +76,8 @@ def histogram(df: DataFrame, value: str, group_cols: Sequence[str] = (), bins: i
         .withColumn("__w", (F.col("__hi0") - F.col("__lo0")) / F.lit(float(bins)))
         .select(*keys, "__lo0", "__w")
     )
+    checkpoint_root(df.sparkSession)
+    stats = checked_broadcast(stats.checkpoint(eager=True), GROUPS_BROADCAST_BOUND)
 
     def edge(b: Column) -> Column:
         return F.col("__lo0") + b.cast("double") * F.col("__w")
