@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def date_from_text(fmt: str = "yyyy-MM-dd"):
     return lambda c: F.try_to_date(c, fmt)
@@ -43,6 +45,7 @@ def append_typed(
     The converted batch is checkpointed once so both writes read the same
     rows without converting twice.  Returns the typed table as it now is.
     """
+    checkpoint_root(spark)
     converted = convert(text_rows, converters).checkpoint(eager=True)
     good = converted.where(F.col("__reject").isNull()).select(*converters)
     bad = converted.where(F.col("__reject").isNotNull()).select(
