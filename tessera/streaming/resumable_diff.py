@@ -19,6 +19,11 @@ is not redone:
 
 Within a batch the pairing uses the same balanced numbering as the one-shot
 comparison, so a hot key in one bucket is still spread over many tasks.
+
+Sizes follow the input: by default one bucket per ``BYTES_PER_BUCKET`` of
+stored input and about ``BYTES_PER_BATCH`` per micro-batch.  The bucket count
+of a work folder is recorded there on the first run and reused on every
+restart, since rows bucketed two ways would split keys.
 """
 
 from __future__ import annotations
@@ -31,14 +36,46 @@ from pyspark.sql import functions as F
 from tessera.operators.diff import align, compare
 from tessera.plans.snapshots import KEY, MANDATORY, PAIR_ORDER
 from tessera.session import new_work_dir
+from tessera.sources.tables import table_path
 from tessera.sources.snapshot import parse_lines
 from tessera.streaming.changelog import attempt_id, latest_attempts, stream_table
 
-BUCKETS = 32
-BUCKETS_PER_BATCH = 8
+BYTES_PER_BUCKET = 256 * 1024**2
+BYTES_PER_BATCH = 64 * 1024**3
+MAX_BUCKETS = 1 << 16
 FILES_PER_PREPARE_BATCH = 64
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder), from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def sizes_for(total_bytes: int, bytes_per_bucket: int = BYTES_PER_BUCKET, bytes_per_batch: int = BYTES_PER_BATCH) -> tuple[int, int]:
+    """(buckets, buckets per micro-batch) for an input of ``total_bytes``."""
+    buckets = min(MAX_BUCKETS, max(1, -(-total_bytes // bytes_per_bucket)))
+    per_batch = max(1, bytes_per_batch // bytes_per_bucket)
+    return buckets, per_batch
+
+
+def _recorded_buckets(spark: SparkSession, work: str, buckets: int) -> int:
+    """The bucket count of ``work``: the first one recorded there, else ``buckets`` (now recorded)."""
+    path = f"{work}/settings"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        recorded = spark.read.schema("buckets int, attempt string").json(path)
+        first = recorded.orderBy("attempt").select("buckets").first()
+        if first is not None:
+            return int(first.buckets)
+    row = spark.createDataFrame([(buckets,)], "buckets int")
+    row.write.mode("errorifexists").json(f"{path}/attempt={attempt_id()}")
+    return buckets
+
+
 def _prepare(spark: SparkSession, base: str, work: str, buckets: int, files_per_batch: int = FILES_PER_PREPARE_BATCH) -> None:
     lines = stream_table(spark, base, "snapshot_lines", files_per_batch)
     rows = parse_lines(lines).select("snapshot", *dict.fromkeys(["line_no", *KEY, *PAIR_ORDER[:-1], *MANDATORY]))
@@ -111,8 +148,8 @@ def diff_files_resumable(
     spark: SparkSession,
     base: str,
     work: str | None = None,
-    buckets: int = BUCKETS,
-    per_batch: int = BUCKETS_PER_BATCH,
+    buckets: int | None = None,
+    per_batch: int | None = None,
     after_batch: Callable[[int], None] | None = None,
     files_per_prepare_batch: int = FILES_PER_PREPARE_BATCH,
 ) -> DataFrame:
@@ -120,15 +157,20 @@ def diff_files_resumable(
 
     ``per_batch`` is the number of work-list files per micro-batch; the work
     list is hash-partitioned by bucket into ``buckets`` files, so a file holds
-    about one bucket and a micro-batch about ``per_batch`` buckets.  Choose
-    ``buckets`` so that one bucket of rows fits the time you can afford to
-    redo after a stop; ``files_per_prepare_batch`` bounds the input files
+    about one bucket and a micro-batch about ``per_batch`` buckets.  Both
+    default to sizes derived from the stored input (:func:`sizes_for`); pick
+    them by hand so that one micro-batch fits the time you can afford to redo
+    after a stop.  A resumed run keeps the bucket count recorded by the first
+    run of ``work``.  ``files_per_prepare_batch`` bounds the input files
     parsed per micro-batch of the prepare step.  ``after_batch`` is called
     with each finished batch id (progress reporting); an exception raised
     there stops the job, and calling this function again with the same
     ``work`` resumes it.
     """
     work = work or new_work_dir(spark, "diff-resumable")
+    auto_buckets, auto_per_batch = sizes_for(stored_bytes(spark, table_path(base, "snapshot_lines")))
+    buckets = _recorded_buckets(spark, work, buckets or auto_buckets)
+    per_batch = per_batch or auto_per_batch
     _prepare(spark, base, work, buckets, files_per_prepare_batch)
     _work_list(spark, work, buckets)
     _compare(spark, work, per_batch, after_batch)

@@ -56,3 +56,29 @@ def test_prepare_runs_in_file_batches(spark, tmp_path):
     assert len(commits) == 3
     expected = duck(base, snapshots.DIFF_SQL)
     assert_same_rows(got.select(*expected.columns), expected)
+
+
+def test_sizes_follow_input_bytes():
+    mb, gb = 1024**2, 1024**3
+    assert resumable_diff.sizes_for(7 * mb) == (1, 256)
+    assert resumable_diff.sizes_for(0) == (1, 256)
+    assert resumable_diff.sizes_for(100 * 1024 * gb) == (resumable_diff.MAX_BUCKETS, 256)
+    assert resumable_diff.sizes_for(10 * gb, bytes_per_bucket=gb, bytes_per_batch=4 * gb) == (10, 4)
+
+
+def test_restart_keeps_recorded_buckets(spark, tmp_path):
+    base = dataset("sf0.01")
+    work = str(tmp_path / "w")
+    seen = []
+
+    def stop_at_first(batch_id):
+        seen.append(batch_id)
+        raise Stop("stopped for the test")
+
+    with pytest.raises(Exception):
+        resumable_diff.diff_files_resumable(spark, base, work, buckets=4, per_batch=1, after_batch=stop_at_first)
+    got = resumable_diff.diff_files_resumable(spark, base, work, buckets=32, per_batch=1)
+    dirs = [d for d in os.listdir(os.path.join(work, "prepared")) if d.startswith("bucket=")]
+    assert 1 <= len(dirs) <= 4
+    expected = duck(base, snapshots.DIFF_SQL)
+    assert_same_rows(got.select(*expected.columns), expected)
