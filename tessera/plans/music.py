@@ -16,7 +16,10 @@ from tessera.operators.relational import checked_broadcast
 from tessera.sources.tables import read_tables
 
 GENRE = "Rock"
-CATALOG_ROWS_BOUND = 1_000_000
+# Largest catalog (track id, artist, genre: five columns) that is broadcast to
+# every task; about 200k rows stay within a few tens of MB.  A larger catalog
+# joins by shuffle.
+CATALOG_ROWS_BOUND = 200_000
 
 
 def senior_employee(employee: DataFrame) -> DataFrame:
