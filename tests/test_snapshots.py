@@ -22,6 +22,7 @@ CASES = [
     (snapshots.snapshot_diff_summary, snapshots.DIFF_SUMMARY_SQL),
     (snapshots.snapshot_sorted_write, snapshots.SORTED_POSITIONS_SQL),
     (snapshots.snapshot_report_roundtrip, snapshots.REPORT_ROUNDTRIP_SQL),
+    (snapshots.snapshot_field_counts, snapshots.FIELD_COUNTS_SQL),
 ]
 
 
