@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.positions import number_within
+from tessera.operators.relational import null_safe_join
 
 
 def recode(c: str | Column, mapping: Mapping[str, str]) -> Column:
@@ -55,10 +56,15 @@ def drop_duplicates_keep_first(df: DataFrame, keys: Sequence[str], first_by: str
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: str, rn: str = "rn") -> DataFrame:
-    """Every row but the first of each group of ``keys``, with its 1-based place ``rn``.
+    """Every row but the first of each group of ``keys`` (nulls equal), with its 1-based place ``rn``.
 
-    Groups are numbered with :func:`number_within`, so one very large group of
-    copies is spread over many tasks.
+    Only groups that repeat need numbering: group sizes are counted first
+    (combined on the map side, key columns only) and the rows of repeated
+    groups are picked with a null-safe semi-join.  Those rows are numbered
+    with :func:`number_within`, so even one very large group of copies is
+    spread over many tasks, and the rest of the table is never sorted.
     """
-    numbered = number_within(df, list(keys), [F.col(order_by).asc()], rn)
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(*keys)
+    members = null_safe_join(df, repeated, list(keys), "left_semi")
+    numbered = number_within(members, list(keys), [F.col(order_by).asc()], rn)
     return numbered.where(F.col(rn) > 1).withColumn(rn, F.col(rn).cast("int"))
