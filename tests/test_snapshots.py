@@ -23,6 +23,7 @@ CASES = [
     (snapshots.snapshot_sorted_write, snapshots.SORTED_POSITIONS_SQL),
     (snapshots.snapshot_report_roundtrip, snapshots.REPORT_ROUNDTRIP_SQL),
     (snapshots.snapshot_field_counts, snapshots.FIELD_COUNTS_SQL),
+    (snapshots.snapshot_repeated_keys, snapshots.REPEATED_KEYS_SQL),
 ]
 
 
