@@ -69,12 +69,18 @@ def _known(text: Column, kind: str) -> Column:
     return F.filter(_spans(text, pattern), long_enough)
 
 
-def _departure(span: Column) -> Column:
-    """How far a string is from random, in standard deviations: the largest of three tests; null without an alphabet."""
-    text = span["text"]
+def _alphabet(text: Column) -> Column:
+    """The narrowest alphabet that a string may be written in; null if it has the characters of none."""
     alphabet = F.lit(None).cast("string")
     for pattern, letters in reversed(_ENCODINGS):
         alphabet = F.when(text.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+    return alphabet
+
+
+def _departure(span: Column) -> Column:
+    """How far a string is from random in its alphabet, in standard deviations: the largest of three tests."""
+    text = span["text"]
+    alphabet = _alphabet(text)
     size = F.length(alphabet).cast("double")
     plain = F.translate(text, "-_", "+/")
     codes = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c) - 1)
@@ -93,7 +99,7 @@ def _departure(span: Column) -> Column:
     middle = (size - 1) / 2
     products = F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))
     serial = F.abs(F.aggregate(products, F.lit(0.0), add)) / ((size * size - 1) / 12 * F.sqrt(n - 1))
-    return F.when(alphabet.isNotNull(), F.greatest(uniformity, runs, serial))
+    return F.greatest(uniformity, runs, serial)
 
 
 def _length_class(span: Column) -> Column:
@@ -111,11 +117,12 @@ def _examined(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     known = [F.transform(_known(text, kind), _labelled(i, kind)) for i, kind in enumerate(PATTERNS)]
     apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    result = lambda s: F.least(F.greatest(F.floor(_departure(s) / _BIN), F.lit(0)), F.lit(_MAX_BIN)).cast("int")
     tested = lambda s: F.struct(
         s["start"].alias("start"),
         s["end"].alias("end"),
         _length_class(s).alias("length"),
-        F.least(F.greatest(F.floor(_departure(s) / _BIN), F.lit(0)), F.lit(_MAX_BIN)).cast("int").alias("bin"),
+        F.when(_alphabet(s["text"]).isNotNull(), result(s)).alias("bin"),
     )
     return docs.withColumn("_base", F.array_sort(F.concat(*known))).withColumn(
         "_keys",
