@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, packing, secrets, token_store
+from tessera.llm import mixing, packing, secrets, simhash, token_store
 from tessera.llm.tokens import tokenizer_file
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
@@ -45,7 +45,7 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
         "target",
         (F.col("size") * F.col("copies")).alias("taken"),
         F.get("positions", F.lit(0)).alias("first_position"),
-    ).orderBy("first_position")
+    ).orderBy(F.coalesce("first_position", F.lit(2.0)), F.xxhash64("doc_id"))
 
 
 def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -59,3 +59,8 @@ def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(secrets.described(known), 256).alias("base_sha256"),
         secrets.described(F.col("secrets")).alias("spans"),
     )
+
+
+def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's fingerprint of four-word shingles and its group of near duplicates."""
+    return simhash.near_duplicates(read_table(spark, base, "documents"), shingle=4, max_bits=4)

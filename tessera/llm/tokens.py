@@ -40,7 +40,10 @@ def _load(path: str) -> tuple[Tokenizer, np.ndarray]:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    rows = [e.ids for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+    rows = []
+    for i in range(0, len(texts), _WORDS_PER_CALL):
+        part = texts.slice(i, _WORDS_PER_CALL).to_pylist()
+        rows += [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
     flat = np.fromiter((i for row in rows for i in row), dtype=np.uint32)
     return flat, offsets_of([len(row) for row in rows])
 
