@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import mixing, packing, secrets, simhash, token_store
+from tessera.llm.piece_counts import piece_counts
 from tessera.llm.tokens import tokenizer_file
+from tessera.llm.top_products import top_products
+from tessera.llm.vectors import usable
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
@@ -64,3 +67,16 @@ def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's fingerprint of four-word shingles and its group of near duplicates."""
     return simhash.near_duplicates(read_table(spark, base, "documents"), shingle=4, max_bits=4)
+
+
+def nearest_by_product(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 largest whole-number inner products of every twentieth embedding with all others."""
+    scaled = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    usable_ones = read_table(spark, base, "embeddings").where(usable("embedding"))
+    found = top_products(usable_ones.select(F.col("vec_id").alias("id"), scaled.alias("vector")), "id % 20 = 0", k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long"))
+
+
+def piece_counts_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Number of words and of greedy word pieces of every document."""
+    return piece_counts(read_table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model"))
