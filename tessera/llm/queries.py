@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import mixing, packing, secrets, simhash, token_store
 from tessera.llm.piece_counts import piece_counts
+from tessera.llm.resampling import resample
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.top_products import top_products
 from tessera.llm.vectors import usable
@@ -21,6 +22,10 @@ SEQUENCE_TOKENS = 4096
 #: Weights of the sources in turn, and the course of each over the run: broad sources fade, narrow ones grow.
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
+#: Most labelled documents that serve as the example of good text.
+TARGET_ROWS = 20_000
+SHINGLE_WORDS = 4
+MAX_BITS = 4
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -66,7 +71,7 @@ def secrets_in_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's fingerprint of four-word shingles and its group of near duplicates."""
-    return simhash.near_duplicates(read_table(spark, base, "documents"), shingle=4, max_bits=4)
+    return simhash.near_duplicates(read_table(spark, base, "documents"), SHINGLE_WORDS, MAX_BITS)
 
 
 def nearest_by_product(spark: SparkSession, base: str) -> DataFrame:
@@ -80,3 +85,23 @@ def nearest_by_product(spark: SparkSession, base: str) -> DataFrame:
 def piece_counts_of_documents(spark: SparkSession, base: str) -> DataFrame:
     """Number of words and of greedy word pieces of every document."""
     return piece_counts(read_table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` drawn for their likeness to documents labelled good and not toxic.
+
+    The share drawn is that of good ones among the labels; without labels all
+    documents stay.  At most TARGET_ROWS labelled documents, chosen by hash,
+    are the example; the model of all text counts every document.
+    """
+    share = labels.agg(F.avg("quality")).first()[0]
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("_good_id")).distinct()
+    sample = good.orderBy(F.xxhash64("_good_id")).limit(TARGET_ROWS)
+    marked = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_good_id"), "left")
+    return resample(marked, "_good_id is not null", 1.0 if share is None else share).drop("_good_id")
+
+
+def sampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that quality sampling keeps, with their importance."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return good_documents(docs, read_table(spark, base, "labels")).drop("text")
