@@ -21,10 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import offsets_of, stored, without
+from tessera.llm.frames import in_parts, offsets_of, stored, without
 from tessera.llm.tokens import encode_texts
 
 _RANK_BITS = 44
+#: Bytes of text encoded together; more of them share more words.
+_TEXT_AT_ONCE = 1 << 24
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -39,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, _TEXT_AT_ONCE):
             ids, ends = encode_texts(batch.column("text"), tokenizer)
             totals = np.diff(ends) + 1
             pieces = -(-totals // capacity)

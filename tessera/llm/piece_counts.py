@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.frames import offsets_of
+from tessera.llm.frames import in_parts, offsets_of
 
 _WORD_START = "▁"
 
@@ -102,7 +102,7 @@ def piece_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = load_counter(vocabulary)
-        for batch in batches:
+        for batch in in_parts(batches):
             split = pc.ascii_split_whitespace(pc.fill_null(batch.column("text").cast(pa.large_string()), ""))
             words = split.flatten().dictionary_encode()
             marked = [(_WORD_START + w).encode() if w else b"" for w in words.dictionary.to_pylist()]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import mixing, packing, secrets, simhash, token_store
+from tessera.llm.neighbours import near_duplicate_vectors
 from tessera.llm.piece_counts import piece_counts
 from tessera.llm.resampling import resample
 from tessera.llm.tokens import tokenizer_file
@@ -105,3 +106,10 @@ def sampled_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents that quality sampling keeps, with their importance."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return good_documents(docs, read_table(spark, base, "labels")).drop("text")
+
+
+def embedding_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's near duplicates by cosine: how many, their group, and whether it is the one to keep."""
+    vectors = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = near_duplicate_vectors(vectors, least=0.9).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

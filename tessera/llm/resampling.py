@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import stored, without
+from tessera.llm.frames import in_parts, stored, without
 
 _BUCKETS = 1 << 15
 #: Weight of all documents' model in the target's, in n-grams a bucket: small target samples stay close to it.
@@ -78,7 +78,7 @@ def log_ratios(docs: DataFrame, is_target: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, target = np.zeros((2, _BUCKETS), dtype=np.int64)
-        for batch in batches:
+        for batch in in_parts(batches, 1 << 22):
             grams, ends = ngram_buckets(batch.column("text"))
             every += np.bincount(grams, minlength=_BUCKETS)
             chosen = np.repeat(batch.column("chosen").to_numpy(zero_copy_only=False), np.diff(ends))
@@ -126,7 +126,7 @@ def resample(docs: DataFrame, is_target: str, share: float, seed: int = 42) -> D
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, is_target))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, 1 << 22):
             grams, ends = ngram_buckets(batch.column("text"))
             total = np.diff(np.concatenate([[0.0], np.cumsum(ratios.value[grams])])[ends])
             yield pa.RecordBatch.from_arrays(

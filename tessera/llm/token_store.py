@@ -24,12 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.frames import in_parts
 from tessera.llm.tokens import encode_texts
 
 _SKIPPABLE_IDS = 0x184D2A50
 _SKIPPABLE_TABLE = 0x184D2A5E
 _SEEKABLE = 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
+#: Bytes of text encoded together; more of them share more words.
+_TEXT_AT_ONCE = 1 << 24
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 
@@ -100,7 +103,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for batch in batches:
+            for batch in in_parts(batches, _TEXT_AT_ONCE):
                 ids, ends = encode_texts(batch.column("text"), tokenizer)
                 for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                     if doc_id is None:
