@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.llm import mixing, packing, secrets, simhash, token_store
 from tessera.llm.neighbours import near_duplicate_vectors
 from tessera.llm.piece_counts import piece_counts
+from tessera.llm.repeats import remove_repeats
 from tessera.llm.resampling import resample
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.top_products import top_products
@@ -113,3 +114,16 @@ def embedding_groups(spark: SparkSession, base: str) -> DataFrame:
     vectors = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = near_duplicate_vectors(vectors, least=0.9).withColumnRenamed("id", "vec_id")
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur elsewhere too."""
+    left = remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"), window=400)
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return left.select(
+        "doc_id",
+        (F.length("kept") + lost).alias("n_bytes"),
+        lost.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
