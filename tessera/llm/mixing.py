@@ -146,7 +146,7 @@ def plan_mix(
         (F.col("_bucket") == F.col("_cut")) & F.coalesce(F.array_contains("_extra", F.col("_place")), F.lit(False))
     )
     copies = (F.col("_passes") + F.when(within, 1).otherwise(0)).cast("int")
-    demand = lambda i: F.least((i + share_of_line) * F.col("source_size") / F.col("target"), F.lit(1.0))
+    demand = lambda i: F.least(F.try_divide((i + share_of_line) * F.col("source_size"), F.col("target")), F.lit(1.0))
     positions = F.when(
         F.col("copies") > 0,
         F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda i: _time_of_demand(demand(i), F.col("_schedule"))),
@@ -162,7 +162,9 @@ def plan_mix(
 def mix(docs: DataFrame, weights: Sequence[float], schedules: Sequence[Sequence[float]], **settings) -> DataFrame:
     """``docs`` (with doc_id, text and source) as the run takes them: a row per copy, in the order of the run.
 
-    Sizes are counted in words; see :func:`plan_mix` for the settings.
+    Sizes are counted in words; see :func:`plan_mix` for the settings.  Columns
+    named like one that the plan adds are left out.
     """
+    docs = without(docs, [*_ADDED, *_OWN, "_position"])
     planned = plan_mix(docs.withColumn("size", word_count("text")), weights, schedules, **settings)
     return planned.withColumn("_position", F.explode("positions")).orderBy("_position").select(*docs.columns)
