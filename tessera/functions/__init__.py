@@ -1,11 +1,11 @@
 """Column-level helpers built from Spark's own expressions (no Python UDFs)."""
 
-from tessera.functions.text import first_token, label, part_from_right, split_first, strip_chars
+from tessera.functions.text import label, part_from_right, split_first
 from tessera.functions.formatting import fixed, thousands
 from tessera.functions.numeric import number_from_text, percent
 from tessera.functions.dates import iso_week, standardize_date
 
 __all__ = [
-    "first_token", "label", "part_from_right", "split_first", "strip_chars",
+    "label", "part_from_right", "split_first",
     "fixed", "thousands", "number_from_text", "percent", "iso_week", "standardize_date",
 ]

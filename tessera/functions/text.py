@@ -35,13 +35,3 @@ def part_from_right(c, n: int, sep: str = ",") -> Column:
     """
     parts = F.split(_col(c), sep, -1)
     return F.nullif(F.try_element_at(parts, F.lit(-n)), F.lit(""))
-
-
-def first_token(c, sep: str = ".") -> Column:
-    """Text before the first ``sep``, trimmed."""
-    return F.trim(F.substring_index(F.trim(_col(c)), sep, 1))
-
-
-def strip_chars(c, chars: str) -> Column:
-    """Remove any of ``chars`` from both ends."""
-    return F.btrim(_col(c), F.lit(chars))

@@ -29,19 +29,17 @@ def backfill(df: DataFrame, key: str, col: str) -> DataFrame:
     """Fill a null ``col`` with the smallest non-null ``col`` of rows sharing ``key``.
 
     Rows with a null ``key`` are left as they are.  The donors are found by a
-    partially aggregated ``min`` per key, then joined back.
+    partially aggregated ``min`` per key and joined only to the rows that lack
+    a value; all others stay where they are.
     """
     donors = (
         df.where(F.col(key).isNotNull() & F.col(col).isNotNull())
         .groupBy(key)
         .agg(F.min(col).alias("__donor"))
     )
-    return (
-        df.join(donors, key, "left")
-        .withColumn(col, F.coalesce(F.col(col), F.col("__donor")))
-        .drop("__donor")
-        .select(*df.columns)
-    )
+    lacks = F.col(col).isNull() & F.col(key).isNotNull()
+    filled = df.where(lacks).join(donors, key, "left").withColumn(col, F.col("__donor")).select(*df.columns)
+    return df.where(~lacks).union(filled)
 
 
 def drop_duplicates_keep_first(df: DataFrame, keys: Sequence[str], first_by: str) -> DataFrame:

@@ -1,59 +1,26 @@
-"""Heavy hitters with a mergeable Misra-Gries summary.
-
-Each partition keeps at most ``k`` counters: exact counts of its values are
-reduced by the (k+1)-th largest count and non-positive counters drop.  The
-partition summaries (``k`` rows each, so their total is bounded by ``k`` times
-the partition count) are merged by adding counters and reducing once more by
-the (k+1)-th largest sum.  Every estimate is at most the exact count and at
-least the exact count minus ``N / (k + 1)``, where ``N`` is the number of
-counted values.
-"""
+"""Heavy hitters from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
-    """Values whose count may reach ``support * N``, with estimates ``n_est``.
+    """Values whose count may reach ``support * N``, with estimates ``n_est``; nulls don't count.
 
     Output: every value with exact count >= ``support * N``; possibly values
     with count >= ``(support - error) * N``; no others.  ``n_est`` is within
-    ``error * N`` of the exact count.  Requires ``error <= support / 2``.
+    ``error * N`` of the exact count and never below it.  Requires ``error <=
+    support / 2``.
     """
     if not 0 < error <= support / 2:
         raise ValueError("error must be positive and at most half the support")
-    k = int(1.0 / error)  # N / (k + 1) < error * N
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("value"))
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["value"].value_counts(), fill_value=0)
-            counts = _reduce(counts.astype("int64"), k)
-        yield pd.DataFrame({"value": counts.index.astype(str), "c": counts.values.astype("int64")})
-
-    summaries = values.mapInPandas(summarize, "value string, c long")
-    merged = summaries.groupBy("value").agg(F.sum("c").alias("c"))
-    # Only the k + 1 largest merged counters matter: the (k+1)-th is the cut and
-    # every value below it estimates at most zero.  ``orderBy().limit()`` keeps
-    # k + 1 rows per partition before merging, so no task sees all counters;
-    # the window below runs over those k + 1 rows only.
-    top = merged.orderBy(F.col("c").desc(), F.col("value").asc()).limit(k + 1)
-    everything = Window.partitionBy()
-    cut = F.when(F.count(F.lit(1)).over(everything) == k + 1, F.min("c").over(everything)).otherwise(F.lit(0))
-    total = values.select(F.count(F.lit(1))).scalar()
-    est = top.withColumn("n_est", F.col("c") - cut).where(F.col("n_est") >= F.lit(support - error) * total)
-    return est.select(F.col("value").alias(col), F.col("n_est").cast("long"))
+    most = math.ceil(1 / (support - error))
+    tracked = max(most, math.ceil(8 / error))
+    values = df.where(F.col(col).isNotNull())
+    top = values.agg(F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count("*").alias("total"))
+    found = top.select(F.explode("top").alias("t"), "total").where(F.col("t.count") >= support * F.col("total"))
+    return found.select(F.col("t.item").alias(col), F.col("t.count").alias("n_est"))

@@ -35,38 +35,40 @@ def test_matches_sql(spark, name, job, sql):
 
 
 def _tiny(spark):
+    """Three customers made up for the test: one joins late, one in the first week of the year, one never."""
+
     def d(m, day):
         return dt.date(2021, m, day)
 
     sales = [
-        ("A", d(1, 1), 1), ("A", d(1, 1), 2), ("A", d(1, 7), 2), ("A", d(1, 10), 3), ("A", d(1, 11), 3), ("A", d(1, 11), 3),
-        ("B", d(1, 1), 2), ("B", d(1, 2), 2), ("B", d(1, 4), 1), ("B", d(1, 11), 1), ("B", d(1, 16), 3), ("B", d(2, 1), 3),
-        ("C", d(1, 1), 3), ("C", d(1, 1), 3), ("C", d(1, 7), 3),
+        ("P", d(2, 1), 2), ("P", d(2, 3), 1), ("P", d(2, 3), 3), ("P", d(2, 9), 3), ("P", d(2, 20), 2),
+        ("Q", d(1, 2), 3), ("Q", d(1, 2), 2), ("Q", d(2, 10), 1), ("Q", d(2, 25), 3),
+        ("R", d(2, 5), 1), ("R", d(2, 6), 1), ("R", d(2, 7), 1),
     ]
     purchases = spark.createDataFrame(sales, "customer_id string, order_date date, product_id int")
-    menu = spark.createDataFrame([(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)], "product_id int, product_name string, price int")
-    members = spark.createDataFrame([("A", d(1, 7)), ("B", d(1, 9))], "customer_id string, join_date date")
+    menu = spark.createDataFrame([(1, "sushi", 8), (2, "udon", 11), (3, "tempura", 9)], "product_id int, product_name string, price int")
+    members = spark.createDataFrame([("P", d(2, 5)), ("Q", d(1, 8))], "customer_id string, join_date date")
     return purchases, menu, members
 
 
 def test_hand_worked_answers(spark):
     p, m, b = _tiny(spark)
-    assert sorted(map(tuple, diner.total_spent(p, m).collect())) == [("A", "$76"), ("B", "$74"), ("C", "$36")]
-    assert sorted(map(tuple, diner.visit_days(p).collect())) == [("A", 4), ("B", 6), ("C", 2)]
-    assert sorted(map(tuple, diner.first_items(p, m).collect())) == [("A", "curry"), ("A", "sushi"), ("B", "curry"), ("C", "ramen")]
-    assert tuple(diner.top_item(p, m).first()) == ("ramen", 8)
-    assert sorted(map(tuple, diner.points(p, m).collect())) == [("A", 860), ("B", 940), ("C", 360)]
-    assert sorted(map(tuple, diner.member_points(p, m, b).collect())) == [("A", 1020), ("B", 680)]
-    assert sorted(map(tuple, diner.spend_before_join(p, m, b).collect())) == [("A", 2, 25), ("B", 3, 40)]
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(diner.total_spent(p, m)) == [("P", "$48"), ("Q", "$37"), ("R", "$24")]
+    assert rows(diner.visit_days(p)) == [("P", 4), ("Q", 3), ("R", 3)]
+    assert rows(diner.first_items(p, m)) == [("P", "udon"), ("Q", "tempura"), ("Q", "udon"), ("R", "sushi")]
+    assert tuple(diner.top_item(p, m).first()) == ("sushi", 5)
+    assert rows(diner.points(p, m)) == [("P", 560), ("Q", 450), ("R", 480)]
+    assert rows(diner.member_points(p, m, b)) == [("P", 200), ("Q", 340)]
+    assert rows(diner.spend_before_join(p, m, b)) == [("P", 3, 28), ("Q", 2, 20)]
     after = sorted((r.customer_id, r.product_name) for r in diner.first_after_join(p, m, b).collect())
-    assert after == [("A", "ramen"), ("B", "sushi")]
+    assert after == [("P", "tempura"), ("Q", "sushi")]
     before = sorted((r.customer_id, r.product_name) for r in diner.last_before_join(p, m, b).collect())
-    assert before == [("A", "curry"), ("A", "sushi"), ("B", "sushi")]
-    ranks = sorted((r.customer_id, r.order_date, r.ranking) for r in diner.member_ranking(p, m, b).collect())
-    a_ranks = [x[2] for x in ranks if x[0] == "A"]
-    assert sorted(a_ranks, key=lambda v: (v is not None, v)) == [None, None, 1, 2, 3, 3]
-    seq = sorted((r.customer_id, r.order_date, r.rank_num) for r in diner.purchase_sequence(p, m).collect())
-    assert [x[2] for x in seq if x[0] == "A"] == [1, 1, 2, 3, 4, 4]
+    assert before == [("P", "sushi"), ("P", "tempura"), ("Q", "tempura"), ("Q", "udon")]
+    ranks = [(r.order_date, r.ranking) for r in diner.member_ranking(p, m, b).collect() if r.customer_id == "P"]
+    assert [r for _, r in sorted(ranks, key=lambda r: r[0])] == [None, None, None, 1, 2]
+    visits = [(r.order_date, r.rank_num) for r in diner.purchase_sequence(p, m).collect() if r.customer_id == "P"]
+    assert [n for _, n in sorted(visits)] == [1, 2, 2, 3, 4]
 
 
 def test_null_date_ranks_after_all_dates(spark):

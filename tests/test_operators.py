@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.functions import fixed, number_from_text, percent
 from tessera.operators.ranking import dense_rank_of_dates, rank_of_dates, ties_at_max, top_one_per_group
 from tessera.operators.relational import checked_broadcast, nearest_dates, null_safe_join
 
@@ -101,3 +102,15 @@ def test_null_safe_join_matches_null_keys(spark):
     right = spark.createDataFrame([(None, 10), ("x", 20), ("y", 30)], "k string, b int")
     got = sorted((r.k or "", r.a, r.b) for r in null_safe_join(left, right, ["k"]).collect())
     assert got == [("", 1, 10), ("x", 2, 20)]
+
+
+def test_exact_halves_round_up(spark):
+    df = spark.createDataFrame([(23, 160)], "n long, d long")
+    assert df.select(fixed(percent("n", "d"), 2)).first()[0] == "14.38"
+
+
+def test_numbers_from_text_are_exact(spark):
+    texts = ["9007199254740993", "12.0", " 7 ", "-1.5", "NaN", "Infinity", "12d", "", None, "9" * 25]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(number_from_text("t")).collect()]
+    assert got == [9007199254740993, 12, 7, -2, None, None, None, None, None, None]

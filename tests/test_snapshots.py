@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.operators.diff import align, compare
@@ -123,3 +124,21 @@ def test_roundtrip_counts_multisets(spark):
     w, r = Counter(written), Counter(read_back)
     expected = (len(written), len(read_back), sum((w - r).values()), sum((r - w).values()))
     assert tuple(got.first()) == expected == (5, 5, 2, 2)
+
+
+def test_a_very_long_quoted_field_is_one_field(spark):
+    field = "long\tfield " * 20_000
+    df = spark.createDataFrame([("old", 1, f'a\t"{field}"\tb')], "snapshot string, line_no long, line string")
+    row = parse_lines(df).first()
+    assert row.n_fields == 3 and row.BatchID == field and row.ShopCode == "b"
+
+
+def test_files_are_compared_by_path(spark, tmp_path):
+    line = lambda shop, qty: "\t".join(["p", "b", shop, *[""] * 11, qty, "1", *[""] * 13, "code", "url"])
+    (tmp_path / "old.txt").write_text(line("1", "5") + "\n" + line("2", "6") + "\n")
+    (tmp_path / "new.txt").write_text(line("1", "5") + "\n" + line("2", "7") + "\n")
+    got = snapshots.compare_snapshot_files(spark, str(tmp_path / "old.txt"), str(tmp_path / "new.txt"))
+    assert sorted((r.Key, r.Old_Qty, r.New_Qty, r.Complete_match) for r in got.collect()) == [("1_code", "5", "5", True), ("2_code", "6", "7", False)]
+    assert list(tmp_path.glob("comparison-*/*.csv"))
+    with pytest.raises(AnalysisException):
+        snapshots.compare_snapshot_files(spark, str(tmp_path / "none.txt"), str(tmp_path / "new.txt")).count()
