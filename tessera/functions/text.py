@@ -10,6 +10,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def split_quoted(line, sep: str) -> Column:
+    """Fields of a delimited line as an array of text.
+
+    A field wrapped in double quotes may hold the separator; its quotes go and
+    doubled ones inside become one.  Lines without a double quote -- nearly
+    all -- take a plain split.
+    """
+    line = _col(line)
+    # possessive repeats, since a long field would otherwise overflow the matcher's stack
+    quoted = '"(?:[^"]++|"")*+"'
+    raw = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(f"({quoted}|[^{sep}]*){sep}"), 1)
+
+    def unquote(x: Column) -> Column:
+        inner = F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+        return F.when(x.rlike(f"^{quoted}$"), inner).otherwise(x)
+
+    return F.when(F.instr(line, '"') > 0, F.transform(raw, unquote)).otherwise(F.split(line, sep, -1))
+
+
 def label(*parts, sep: str = "") -> Column:
     """Concatenate parts, skipping nulls (``'$' + null`` is ``'$'``)."""
     return F.concat_ws(sep, *[_col(p) for p in parts])

@@ -29,14 +29,15 @@ def nearest_dates(
 ) -> DataFrame:
     """Rows of ``events`` on the nearest date strictly after (or before) their anchor.
 
-    All rows on that date are kept, repeats included.  The nearest date per
-    key is found with a partially aggregated ``min``/``max`` and joined back on
-    ``(key, date)``, so a key with very many events is never gathered in one
-    task by a window.
+    All rows on that date are kept, repeats included, with the columns of
+    ``events``.  Only the distinct dates of each key meet the anchors; the
+    nearest one is joined back on ``(key, date)``, so the events of a busy key
+    are never gathered in one task.
     """
     if direction not in ("after", "before"):
         raise ValueError("direction must be 'after' or 'before'")
-    joined = events.join(anchors, key, "inner").where(F.col(event_date).isNotNull())
+    dates = events.where(F.col(event_date).isNotNull()).select(key, event_date).distinct()
+    joined = dates.join(anchors.select(key, anchor_date), key, "inner")
     if direction == "after":
         candidates = joined.where(F.col(event_date) > F.col(anchor_date))
         pick = F.min(event_date)
@@ -44,7 +45,7 @@ def nearest_dates(
         candidates = joined.where(F.col(event_date) < F.col(anchor_date))
         pick = F.max(event_date)
     nearest = candidates.groupBy(key).agg(pick.alias(event_date))
-    return candidates.join(nearest, [key, event_date], "inner")
+    return events.join(nearest, [key, event_date], "inner")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,7 +9,7 @@ and ``'12.0'`` agree and empty text counts as missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import number_from_text, percent, thousands
@@ -97,6 +97,30 @@ def vaccination_totals(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
+def trend_panel(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Daily country rows with seven-day averages and vaccinations to date.
+
+    Repeated rows go first, so a location holds one row a day and its window
+    stays small however often the day was delivered.  Vaccination days that
+    the deaths lack still count towards the later ones.
+    """
+    days = countries(deaths).dropDuplicates(["location", "date"]).select(
+        "location", "date", "continent", "new_cases", number_from_text("new_deaths").alias("new_deaths"), "population"
+    )
+    doses = vaccinations.dropDuplicates(["location", "date"]).select(
+        "location", "date", number_from_text("new_vaccinations").alias("doses")
+    )
+    by_day = Window.partitionBy("location").orderBy(F.unix_date("date"))
+    week, so_far = by_day.rangeBetween(-6, 0), by_day.rangeBetween(Window.unboundedPreceding, 0)
+    trend = days.join(doses, ["location", "date"], "full").select(
+        "location", "date", "continent", "new_cases", "new_deaths", "population",
+        F.avg("new_cases").over(week).alias("cases_avg7"),
+        F.avg("new_deaths").over(week).alias("deaths_avg7"),
+        F.sum("doses").over(so_far).alias("vaccinations_to_date"),
+    )
+    return countries(trend).withColumn("doses_per_hundred", percent("vaccinations_to_date", "population")).drop("population")
+
+
 def location_summary(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """One row per country.  Maxima and minima ignore repeated rows by nature;
     the vaccination sum is taken over distinct vaccination rows."""
@@ -162,6 +186,10 @@ def covid_vaccination_totals(spark: SparkSession, base: str) -> DataFrame:
     return vaccination_totals(*read_tables(spark, base, "covid_deaths", "covid_vaccinations"))
 
 
+def covid_trend_panel(spark: SparkSession, base: str) -> DataFrame:
+    return trend_panel(*read_tables(spark, base, "covid_deaths", "covid_vaccinations"))
+
+
 def covid_location_summary(spark: SparkSession, base: str) -> DataFrame:
     return location_summary(*read_tables(spark, base, "covid_deaths", "covid_vaccinations"))
 
@@ -243,3 +271,16 @@ SELECT l.location, l.continent, l.population, l.peak_cases, l.deaths, {_pct('l.p
        l.first_case_date, v.vaccinations
 FROM l LEFT JOIN v ON l.location = v.location
 """
+
+TREND_PANEL_SQL = """
+WITH d AS (SELECT DISTINCT location, date, continent, new_cases, CAST(floor(TRY_CAST(new_deaths AS DOUBLE)) AS BIGINT) AS new_deaths, population
+           FROM covid_deaths WHERE continent IS NOT NULL),
+v AS (SELECT DISTINCT location, date, CAST(floor(TRY_CAST(new_vaccinations AS DOUBLE)) AS BIGINT) AS doses FROM covid_vaccinations),
+t AS (SELECT d.location, d.date, d.continent, d.new_cases, d.new_deaths,
+             (SELECT avg(w.new_cases) FROM d w WHERE w.location = d.location AND w.date BETWEEN d.date - 6 AND d.date) AS cases_avg7,
+             (SELECT avg(w.new_deaths) FROM d w WHERE w.location = d.location AND w.date BETWEEN d.date - 6 AND d.date) AS deaths_avg7,
+             (SELECT CAST(sum(v.doses) AS BIGINT) FROM v WHERE v.location = d.location AND v.date <= d.date) AS vaccinations_to_date,
+             d.population
+      FROM d)
+SELECT * EXCLUDE (population), vaccinations_to_date * 100.0 / nullif(population, 0) AS doses_per_hundred FROM t
+"""

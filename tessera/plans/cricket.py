@@ -25,6 +25,10 @@ DELIVERY_FILLS = {
     "fielder": "No fielder",
     "extras_type": "No extra",
 }
+#: Dismissals that count as the bowler's wicket, and extras that aren't charged to the bowler.
+BOWLER_DISMISSALS = ["caught", "bowled", "lbw", "stumped", "caught and bowled", "hit wicket"]
+EXTRAS_NOT_BOWLED = ["byes", "legbyes", "penalty"]
+_CAREER_SUMS = ["runs", "balls_faced", "dismissals", "wickets", "runs_conceded"]
 DELIVERIES_COLUMNS = [
     "id", "inning", "over", "ball", "batsman", "non_striker", "bowler", "batsman_runs", "extra_runs", "total_runs",
     "non_boundary", "is_wicket", "dismissal_kind", "player_dismissed", "fielder", "extras_type", "batting_team",
@@ -199,6 +203,51 @@ def cricket_match_preview(spark: SparkSession, base: str) -> DataFrame:
     return match_preview(_matches(spark, base))
 
 
+def player_careers(matches: DataFrame, deliveries: DataFrame, k: int | None = None) -> DataFrame:
+    """Career figures of everyone who played a delivery or won an award; with ``k`` only those with the most awards.
+
+    Each delivery gives one row for every role in it.  They are summed per
+    player and match first, so the matches of a player need no distinct count.
+    """
+    extras = F.coalesce("extras_type", F.lit(""))
+    kind = F.coalesce("dismissal_kind", F.lit(""))
+
+    def role(player: str, plays: bool, **figures: F.Column) -> F.Column:
+        values = [figures.get(c, F.lit(0)).cast("long").alias(c) for c in _CAREER_SUMS]
+        return F.struct(F.col(player).alias("player"), F.lit(int(plays)).alias("plays"), *values)
+
+    roles = F.array(
+        role("batsman", True, runs=F.col("batsman_runs"), balls_faced=extras != "wides"),
+        role("non_striker", True),
+        role(
+            "bowler", True, wickets=kind.isin(BOWLER_DISMISSALS),
+            runs_conceded=F.when(~extras.isin(EXTRAS_NOT_BOWLED), F.col("total_runs")),
+        ),
+        role("player_dismissed", False, dismissals=kind != "retired hurt"),
+    )
+    sums = [F.sum(c).alias(c) for c in _CAREER_SUMS]
+    per_match = deliveries.select("id", F.inline(roles)).groupBy("player", "id").agg(F.max("plays").alias("plays"), *sums)
+    awards = matches.groupBy(F.col("player_of_match").alias("player")).agg(F.count(F.lit(1)).alias("awards"))
+    careers = (
+        per_match.withColumn("awards", F.lit(0).cast("long"))
+        .unionByName(awards, allowMissingColumns=True)
+        .where(F.col("player").isNotNull())
+        .groupBy("player")
+        .agg(F.sum("plays").alias("matches_played"), *sums, F.sum("awards").alias("awards"))
+        .na.fill(0)
+        .where((F.col("matches_played") > 0) | (F.col("awards") > 0))
+        .select(
+            "player", "matches_played", "runs", "balls_faced", percent("runs", "balls_faced").alias("strike_rate"),
+            "dismissals", "wickets", "runs_conceded", "awards",
+        )
+    )
+    return careers if k is None else careers.orderBy(F.desc("awards"), "player").limit(k)
+
+
+def cricket_player_careers(spark: SparkSession, base: str) -> DataFrame:
+    return player_careers(*read_tables(spark, base, "matches", "deliveries"))
+
+
 def cricket_team_summary(spark: SparkSession, base: str) -> DataFrame:
     return team_summary(_matches(spark, base))
 
@@ -298,3 +347,22 @@ FILL_DELIVERIES_SQL = " UNION ALL ".join(
         {'0' if c in DELIVERY_FILLS else f'count(*) - count("{c}")'} AS nulls_after FROM deliveries"""
     for c in DELIVERIES_COLUMNS
 )
+
+PLAYER_CAREERS_SQL = """
+WITH named AS (SELECT batsman AS player, id FROM deliveries UNION SELECT non_striker, id FROM deliveries UNION SELECT bowler, id FROM deliveries),
+played AS (SELECT player, count(id) AS n FROM named GROUP BY player),
+bat AS (SELECT batsman AS player, sum(batsman_runs) AS runs, count(*) FILTER (WHERE extras_type IS DISTINCT FROM 'wides') AS balls
+        FROM deliveries GROUP BY 1),
+gone AS (SELECT player_dismissed AS player, count(*) AS n FROM deliveries WHERE dismissal_kind IS DISTINCT FROM 'retired hurt' GROUP BY 1),
+bowl AS (SELECT bowler AS player,
+                count(*) FILTER (WHERE dismissal_kind IN ('caught', 'bowled', 'lbw', 'stumped', 'caught and bowled', 'hit wicket')) AS wickets,
+                sum(total_runs) FILTER (WHERE coalesce(extras_type, '') NOT IN ('byes', 'legbyes', 'penalty')) AS conceded
+         FROM deliveries GROUP BY 1),
+won AS (SELECT player_of_match AS player, count(*) AS n FROM matches GROUP BY 1),
+everyone AS (SELECT player FROM played UNION SELECT player FROM won)
+SELECT player, coalesce(played.n, 0) AS matches_played, CAST(coalesce(runs, 0) AS BIGINT) AS runs, coalesce(balls, 0) AS balls_faced,
+       coalesce(runs, 0) * 100.0 / nullif(balls, 0) AS strike_rate, coalesce(gone.n, 0) AS dismissals, coalesce(wickets, 0) AS wickets,
+       CAST(coalesce(conceded, 0) AS BIGINT) AS runs_conceded, coalesce(won.n, 0) AS awards
+FROM everyone LEFT JOIN played USING (player) LEFT JOIN bat USING (player) LEFT JOIN gone USING (player)
+LEFT JOIN bowl USING (player) LEFT JOIN won USING (player) WHERE player IS NOT NULL
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import iso_week, label
+from tessera.functions import iso_week, label, percent
 from tessera.operators.ranking import dense_rank_of_dates, rank_of_dates, ties_at_max, top_one_per_group
 from tessera.operators.relational import checked_broadcast, nearest_dates
 from tessera.sources.tables import read_tables
@@ -88,9 +88,25 @@ def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return best.select("customer_id", "product_name", "order_count")
 
 
-def member_sales(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Sales of members with a known date."""
-    return sales(purchases, menu).join(members, "customer_id", "inner").where(F.col("order_date").isNotNull())
+def _points_sums(bonus_item: str) -> list[F.Column]:
+    """Points of a group of sales, as usual and with every dish doubled."""
+    doubled = points_expr(bonus_item, double_all=F.lit(True))
+    return [F.sum(points_expr(bonus_item)).alias("points"), F.sum(doubled).alias("doubled_points")]
+
+
+def member_days(purchases: DataFrame, menu: DataFrame, members: DataFrame, bonus_item: str = BONUS_ITEM) -> DataFrame:
+    """One row per member and day with sales: dishes, spend and points, beside the join date.
+
+    Sales are summed before the join, so that a busy account brings one row a
+    day to it instead of all its purchases.
+    """
+    days = (
+        sales(purchases, menu)
+        .where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("spent"), *_points_sums(bonus_item))
+    )
+    return days.join(members, "customer_id", "inner")
 
 
 def first_after_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -106,9 +122,9 @@ def last_before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame)
 
 
 def spend_before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    before = member_sales(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    before = member_days(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
     return before.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_items"), F.sum("price").cast("long").alias("amount_spent")
+        F.sum("items").alias("total_items"), F.sum("spent").cast("long").alias("amount_spent")
     )
 
 
@@ -120,14 +136,40 @@ def points(purchases: DataFrame, menu: DataFrame, bonus_item: str = BONUS_ITEM)
     )
 
 
-def member_points_expr(bonus_item: str = BONUS_ITEM) -> F.Column:
-    """Points of a member's sale: everything doubles when the join date is in ISO week 1."""
-    return points_expr(bonus_item, double_all=iso_week("join_date") == 1)
+def member_points_expr() -> F.Column:
+    """Points of a member's day: everything doubles when the join date is in ISO week 1."""
+    return F.when(iso_week("join_date") == 1, F.col("doubled_points")).otherwise(F.col("points"))
 
 
 def member_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, bonus_item: str = BONUS_ITEM) -> DataFrame:
-    after = member_sales(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
-    return after.groupBy("customer_id").agg(F.sum(member_points_expr(bonus_item)).alias("total_points"))
+    after = member_days(purchases, menu, members, bonus_item).where(F.col("order_date") >= F.col("join_date"))
+    return after.groupBy("customer_id").agg(F.sum(member_points_expr()).alias("total_points"))
+
+
+def member_retention(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Share of each joining month's members who buy in that and later months.
+
+    Purchases shrink to the last visit of each customer and month before the
+    join; the member was active in the month if that visit is not before the
+    join date.
+    """
+    visits = (
+        purchases.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.max("order_date").alias("last_visit"))
+    )
+    joined = members.select("customer_id", "join_date", F.trunc("join_date", "month").alias("cohort"))
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    active = (
+        joined.join(visits, "customer_id", "inner")
+        .where(F.col("last_visit") >= F.col("join_date"))
+        .groupBy("cohort", (months("month") - months("cohort")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    sizes = joined.groupBy("cohort").agg(F.count(F.lit(1)).alias("members"))
+    return active.join(sizes, "cohort", "inner").select(
+        "cohort", "months_since", "members", "active", percent("active", "members").alias("active_percent")
+    )
 
 
 def member_flag(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -150,18 +192,21 @@ def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
 
 
 def customer_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame, bonus_item: str = BONUS_ITEM) -> DataFrame:
-    """One profile row per customer from a single aggregate over all purchases."""
-    rows = purchases.join(checked_broadcast(menu, MENU_ROWS_BOUND), "product_id", "left").join(
-        members, "customer_id", "left"
+    """One profile row per customer, from sums per customer and day over one pass of all purchases.
+
+    Products that are not on the menu have no price, so they count as visits only.
+    """
+    days = (
+        purchases.join(checked_broadcast(menu, MENU_ROWS_BOUND), "product_id", "left")
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum("price").alias("spent"), *_points_sums(bonus_item))
     )
-    on_menu = F.col("product_name").isNotNull()
-    after_join = F.col("join_date").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_date") >= F.col("join_date"))
-    return rows.groupBy("customer_id").agg(
-        F.count_distinct("order_date").alias("visit_count"),
-        F.sum(F.when(on_menu, F.col("price"))).cast("long").alias("total_spent"),
-        F.sum(F.when(on_menu, points_expr(bonus_item))).alias("total_points"),
+    return days.join(members, "customer_id", "left").groupBy("customer_id").agg(
+        F.count("order_date").alias("visit_count"),
+        F.sum("spent").cast("long").alias("total_spent"),
+        F.sum("points").alias("total_points"),
         F.max(F.col("join_date").isNotNull()).alias("is_member"),
-        F.sum(F.when(on_menu & after_join, member_points_expr(bonus_item))).alias("member_points"),
+        F.sum(F.when(F.col("order_date") >= F.col("join_date"), member_points_expr())).alias("member_points"),
     )
 
 
@@ -181,6 +226,10 @@ def diner_total_spent(spark: SparkSession, base: str) -> DataFrame:
     return total_spent(*read_tables(spark, base, "purchases", "menu"))
 
 
+def diner_member_retention(spark: SparkSession, base: str) -> DataFrame:
+    return member_retention(*read_tables(spark, base, "purchases", "members"))
+
+
 def diner_visit_days(spark: SparkSession, base: str) -> DataFrame:
     return visit_days(*read_tables(spark, base, "purchases"))
 
@@ -344,3 +393,11 @@ SELECT customer_id,
            END) AS BIGINT) AS member_points
 FROM r GROUP BY customer_id
 """
+
+MEMBER_RETENTION_SQL = """
+WITH m AS (SELECT customer_id, join_date, CAST(date_trunc('month', join_date) AS DATE) AS cohort FROM members),
+sizes AS (SELECT cohort, count(*) AS members FROM m GROUP BY cohort)
+SELECT cohort, CAST(datediff('month', cohort, order_date) AS INTEGER) AS months_since, any_value(sizes.members) AS members,
+       count(DISTINCT customer_id) AS active, count(DISTINCT customer_id) * 100.0 / any_value(sizes.members) AS active_percent
+FROM m JOIN purchases USING (customer_id) JOIN sizes USING (cohort) WHERE order_date >= join_date GROUP BY 1, 2
+"""

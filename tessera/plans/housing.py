@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import part_from_right, split_first, standardize_date
+from tessera.functions import part_from_right, percent, split_first, standardize_date
 from tessera.operators.cleaning import backfill, drop_duplicates_keep_first, find_duplicates, recode
+from tessera.operators.positions import number_within
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_tables
 
@@ -67,6 +68,30 @@ def address_donors(housing: DataFrame) -> DataFrame:
     )
 
 
+def resales(housing: DataFrame) -> DataFrame:
+    """Every sale of a parcel but its first, beside the sale before it.
+
+    A parcel's sales are numbered by date and each meets the one numbered
+    before, so that a parcel with very many sales is spread over many tasks.
+    """
+    known = backfilled(housing.where(F.col("ParcelID").isNotNull()).select("UniqueID", *DUPLICATE_KEY))
+    sales = known.groupBy(*DUPLICATE_KEY).agg(F.min("UniqueID").alias("UniqueID"))
+    dated = sales.select("ParcelID", "UniqueID", "SaleDate", F.col("SalePrice").alias("price"))
+    numbered = number_within(dated, ["ParcelID"], [F.col("SaleDate").asc(), F.col("UniqueID").asc()], "place")
+    numbered = numbered.withColumn("sale_date", standardize_date("SaleDate"))
+    before = numbered.select(
+        "ParcelID", (F.col("place") + 1).alias("place"), F.col("UniqueID").alias("previous_id"),
+        F.col("sale_date").alias("previous_date"), F.col("price").alias("previous_price"),
+    )
+    gain = F.col("price") - F.col("previous_price")
+    return numbered.join(before, ["ParcelID", "place"], "inner").select(
+        "ParcelID", "UniqueID", "sale_date", "price", "previous_id", "previous_date", "previous_price",
+        F.datediff("sale_date", "previous_date").alias("days_held"),
+        gain.alias("gain"),
+        percent(gain, "previous_price").alias("gain_percent"),
+    )
+
+
 def duplicates(housing: DataFrame) -> DataFrame:
     rows = backfilled(housing).select("UniqueID", *DUPLICATE_KEY)
     return find_duplicates(rows, DUPLICATE_KEY, "UniqueID", "rn").select(
@@ -146,6 +171,10 @@ def housing_address_donors(spark: SparkSession, base: str) -> DataFrame:
     return address_donors(_housing(spark, base))
 
 
+def housing_resales(spark: SparkSession, base: str) -> DataFrame:
+    return resales(*read_tables(spark, base, "housing"))
+
+
 def housing_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return duplicates(_housing(spark, base))
 
@@ -231,3 +260,17 @@ UNION ALL
 SELECT 'after', CASE WHEN SoldAsVacant = 'Yes' THEN 'Y' WHEN SoldAsVacant = 'No' THEN 'N' ELSE SoldAsVacant END,
        count(*) FROM housing GROUP BY 2
 """
+
+RESALES_SQL = """
+WITH f AS (SELECT UniqueID, ParcelID, SalePrice, SaleDate, LegalReference,
+                  coalesce(PropertyAddress, min(PropertyAddress) OVER (PARTITION BY ParcelID)) AS PropertyAddress
+           FROM housing WHERE ParcelID IS NOT NULL),
+s AS (SELECT ParcelID, min(UniqueID) AS UniqueID, SaleDate, SalePrice AS price
+      FROM f GROUP BY ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference),
+p AS (SELECT ParcelID, UniqueID, CAST(SaleDate AS DATE) AS sale_date, price, lag(UniqueID) OVER w AS previous_id,
+             CAST(lag(SaleDate) OVER w AS DATE) AS previous_date, lag(price) OVER w AS previous_price
+      FROM s WINDOW w AS (PARTITION BY ParcelID ORDER BY SaleDate, UniqueID))
+SELECT *, CAST(sale_date - previous_date AS INTEGER) AS days_held, price - previous_price AS gain,
+       CAST(price - previous_price AS DOUBLE) * 100 / nullif(CAST(previous_price AS DOUBLE), 0) AS gain_percent
+FROM p WHERE previous_id IS NOT NULL
+"""

@@ -7,6 +7,7 @@ import pytest
 from tessera.operators.profile import histogram
 from tessera.operators.sketches import heavy_hitters
 from tessera.plans import cricket
+from tessera.sources.tables import read_tables
 from tests.conftest import assert_same_rows, dataset, duck
 
 CASES = [
@@ -21,6 +22,7 @@ CASES = [
     (cricket.cricket_innings_breakdown, cricket.INNINGS_BREAKDOWN_SQL, False),
     (cricket.cricket_match_preview, cricket.MATCH_PREVIEW_SQL, True),
     (cricket.cricket_team_summary, cricket.TEAM_SUMMARY_SQL, False),
+    (cricket.cricket_player_careers, cricket.PLAYER_CAREERS_SQL, False),
 ]
 
 
@@ -31,6 +33,13 @@ def test_matches_sql(spark, name, job, sql, ordered):
     assert_same_rows(job(spark, base), duck(base, sql), ordered=ordered)
 
 
+def test_careers_of_the_most_awarded(spark):
+    base = dataset("sf0.01")
+    everyone = duck(base, cricket.PLAYER_CAREERS_SQL).sort_values(["awards", "player"], ascending=[False, True])
+    top = cricket.player_careers(*read_tables(spark, base, "matches", "deliveries"), k=3)
+    assert [r.player for r in top.collect()] == everyone.player.head(3).tolist()
+
+
 def test_histogram_edges(spark):
     df = spark.createDataFrame([(0.0,), (9.0,), (10.0,), (None,)], "x double")
     got = {r.bin: r.n for r in histogram(df, "x").collect()}

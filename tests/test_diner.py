@@ -24,6 +24,7 @@ CASES = [
     (diner.diner_member_flag, diner.MEMBER_FLAG_SQL),
     (diner.diner_member_ranking, diner.MEMBER_RANKING_SQL),
     (diner.diner_customer_summary, diner.CUSTOMER_SUMMARY_SQL),
+    (diner.diner_member_retention, diner.MEMBER_RETENTION_SQL),
 ]
 
 
@@ -67,6 +68,7 @@ def test_hand_worked_answers(spark):
     assert before == [("P", "sushi"), ("P", "tempura"), ("Q", "tempura"), ("Q", "udon")]
     ranks = [(r.order_date, r.ranking) for r in diner.member_ranking(p, m, b).collect() if r.customer_id == "P"]
     assert [r for _, r in sorted(ranks, key=lambda r: r[0])] == [None, None, None, 1, 2]
+    assert [r[1:] for r in sorted(map(tuple, diner.member_retention(p, b).collect()))] == [(1, 1, 1, 100.0), (0, 1, 1, 100.0)]
     visits = [(r.order_date, r.rank_num) for r in diner.purchase_sequence(p, m).collect() if r.customer_id == "P"]
     assert [n for _, n in sorted(visits)] == [1, 2, 2, 3, 4]
 

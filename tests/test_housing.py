@@ -19,6 +19,7 @@ CASES = [
     (housing.housing_price_by_city_year, housing.PRICE_BY_CITY_YEAR_SQL),
     (housing.housing_vacant_counts, housing.VACANT_COUNTS_SQL),
     (housing.housing_owner_addresses, housing.OWNER_ADDRESSES_SQL),
+    (housing.housing_resales, housing.RESALES_SQL),
 ]
 
 

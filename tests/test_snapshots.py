@@ -25,6 +25,7 @@ CASES = [
     (snapshots.snapshot_report_roundtrip, snapshots.REPORT_ROUNDTRIP_SQL),
     (snapshots.snapshot_field_counts, snapshots.FIELD_COUNTS_SQL),
     (snapshots.snapshot_repeated_keys, snapshots.REPEATED_KEYS_SQL),
+    (snapshots.stock_value_changes, snapshots.VALUE_CHANGES_SQL),
 ]
 
 
