@@ -45,12 +45,20 @@ def backfill(df: DataFrame, key: str, col: str) -> DataFrame:
 def drop_duplicates_keep_first(df: DataFrame, keys: Sequence[str], first_by: str) -> DataFrame:
     """One row per distinct ``keys`` (nulls equal): the row with the smallest ``first_by``.
 
-    A ``min_by`` aggregate, combined on the map side, so large groups of
-    copies cost no more than small ones.
+    Only the key columns and ``first_by`` are aggregated to find the keys that
+    repeat.  Rows of other keys pass through; of the copies, those with the
+    smallest ``first_by`` remain, and one is kept if several share it.
     """
-    others = [c for c in df.columns if c not in keys]
-    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in others]), F.col(first_by)).alias("__row"))
-    return kept.select(*[F.col(k) for k in keys], *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
+    repeated = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(first_by).alias("__first"))
+        .where(F.col("__n") > 1)
+    )
+    marked = null_safe_join(df, repeated, keys, "left")
+    once = marked.where(F.col("__n").isNull()).select(*df.columns)
+    firsts = marked.where(F.col("__n").isNotNull() & F.col(first_by).eqNullSafe(F.col("__first")))
+    row = F.min(F.struct(*[F.col(c) for c in df.columns])).alias("__row")
+    return once.union(firsts.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(row).select("__row.*"))
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: str, rn: str = "rn") -> DataFrame:

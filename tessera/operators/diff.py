@@ -3,10 +3,12 @@
 Rows are keyed by a composite key compared column by column (so shop ``1``
 never meets shop ``10``).  Within a key each side is numbered in a stable
 order and the i-th old row pairs with the i-th new row; a row without a
-partner pairs with an all-empty side.  Numbering uses :func:`number_within`
-(balanced under hot keys) and pairing is a ``groupBy`` on
-``(key, occurrence)`` -- each group holds at most one row per side -- instead
-of a full outer join, so it costs one shuffle.
+partner pairs with an all-empty side.
+
+Most keys occur at most once per side.  One ``groupBy`` on the key pairs
+those, combined on the map side.  Only rows of keys that repeat are numbered,
+with :func:`number_within` (balanced under hot keys), and paired by a
+``groupBy`` on ``(key, occurrence)``.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.positions import number_within
+from tessera.operators.relational import null_safe_join
+from tessera.session import stored
 
 MATCH = "match"
 MISMATCH = "mismatch"
@@ -31,14 +35,37 @@ def align(
     old: str = "old",
     new: str = "new",
 ) -> DataFrame:
-    """Pairs ``keys..., occurrence, old, new``; ``old``/``new`` are structs of ``payload`` or null."""
-    both = rows.where(F.col(side_col).isin(old, new)).select(side_col, *dict.fromkeys([*keys, *order, *payload]))
-    numbered = number_within(both, [side_col, *keys], [F.col(c).asc() for c in order], "occurrence")
+    """Pairs ``keys..., occurrence, old, new``; ``old``/``new`` are structs of ``payload`` or null.
+
+    The columns needed are stored first, so that ``rows`` is computed once.
+    """
+    needed = rows.where(F.col(side_col).isin(old, new)).select(side_col, *dict.fromkeys([*keys, *order, *payload]))
+    return align_stored(stored(needed, "snapshot-rows"), keys, order, payload, side_col, old, new)
+
+
+def align_stored(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    payload: Sequence[str],
+    side_col: str = "snapshot",
+    old: str = "old",
+    new: str = "new",
+) -> DataFrame:
+    """As :func:`align`, for rows of the two sides that are cheap to read several times."""
+    is_old, is_new = F.col(side_col) == old, F.col(side_col) == new
     record = F.struct(*[F.col(c) for c in payload])
-    return numbered.groupBy(*keys, "occurrence").agg(
-        F.max(F.when(F.col(side_col) == old, record)).alias("old"),
-        F.max(F.when(F.col(side_col) == new, record)).alias("new"),
-    ).withColumn("occurrence", F.col("occurrence").cast("int"))
+    sides = [F.max(F.when(is_old, record)).alias("old"), F.max(F.when(is_new, record)).alias("new")]
+
+    most = F.greatest(F.count_if(is_old), F.count_if(is_new)).alias("__most")
+    by_key = rows.groupBy(*keys).agg(most, *sides)
+    once = by_key.where(F.col("__most") == 1).select(*keys, F.lit(1).alias("occurrence"), "old", "new")
+
+    repeated = by_key.where(F.col("__most") > 1).select(*keys)
+    again = null_safe_join(rows, repeated, keys, "left_semi")
+    numbered = number_within(again, [side_col, *keys], [F.col(c).asc() for c in order], "occurrence")
+    pairs = numbered.withColumn("occurrence", F.col("occurrence").cast("int")).groupBy(*keys, "occurrence").agg(*sides)
+    return once.unionByName(pairs)
 
 
 def compared_columns(mandatory: Sequence[str], extras: Sequence[str] = ()) -> list[str]:

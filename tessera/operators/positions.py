@@ -10,9 +10,9 @@ in a single task.  ``number_within`` gives the same numbers without that:
    each run of equal ``g`` locally and marks the partition's first and last rows;
 3. the numbered rows are checkpointed to the shared checkpoint folder, so the
    sort and the pass run once and the lineage is cut;
-4. the first/last rows -- at most two per partition, so their size is bounded
-   by the partition count, not the data -- give each partition the count of
-   rows its first group already had in earlier partitions;
+4. a running sum over the first/last rows -- at most two per partition, so
+   their size is bounded by the partition count, not the data -- gives each
+   partition the count of rows its first group already had in earlier ones;
 5. that small table is broadcast and added to the local numbers.
 
 The result equals ``row_number()`` over ``(g, o)`` whenever ``o`` orders the
@@ -26,7 +26,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,23 +134,18 @@ def number_within(
     checkpoint_root(df.sparkSession)
     marked = ordered.mapInArrow(_number_runs(list(group_cols)), schema).checkpoint(eager=True)
 
-    edges = marked.where(F.col(_EDGE) > 0).select(_PID, *group_cols, _RUN, _EDGE)
-    firsts = edges.where((F.col(_EDGE).cast("int").bitwiseAND(_FIRST_ROW)) != 0).select(
-        F.col(_PID).alias("_np_p"), *[F.col(c).alias(f"_np_f_{i}") for i, c in enumerate(group_cols)]
+    # At most two rows per partition.  A partition's first group continues the runs that ended earlier partitions.
+    both = F.array(F.lit(_FIRST_ROW), F.lit(_LAST_ROW))
+    edge = F.col(_EDGE).cast("int")
+    edges = marked.where(F.col(_EDGE) > 0).select(
+        _PID, *group_cols, _RUN, F.explode(F.when(edge == _FIRST_ROW + _LAST_ROW, both).otherwise(F.array(edge))).alias("_np_kind")
     )
-    lasts = edges.where((F.col(_EDGE).cast("int").bitwiseAND(_LAST_ROW)) != 0).select(
-        F.col(_PID).alias("_np_q"),
-        *[F.col(c).alias(f"_np_l_{i}") for i, c in enumerate(group_cols)],
-        F.col(_RUN).alias("_np_len"),
-    )
-    same_key = [F.col(f"_np_f_{i}").eqNullSafe(F.col(f"_np_l_{i}")) for i in range(len(group_cols))]
-    cond = same_key[0]
-    for c in same_key[1:]:
-        cond = cond & c
+    earlier = Window.partitionBy(*group_cols).orderBy(_PID, "_np_kind")
+    ended = F.sum(F.when(F.col("_np_kind") == _LAST_ROW, F.col(_RUN))).over(earlier)
     carry = (
-        firsts.join(lasts, cond & (F.col("_np_q") < F.col("_np_p")), "inner")
-        .groupBy("_np_p")
-        .agg(F.sum("_np_len").alias("_np_carry"))
+        edges.select(F.col(_PID).alias("_np_p"), "_np_kind", ended.alias("_np_carry"))
+        .where(F.col("_np_kind") == _FIRST_ROW)
+        .drop("_np_kind")
     )
     numbered = marked.join(F.broadcast(carry), marked[_PID] == carry["_np_p"], "left")
     position = F.col(_RUN) + F.when(F.col(_FIRST), F.coalesce(F.col("_np_carry"), F.lit(0))).otherwise(F.lit(0))

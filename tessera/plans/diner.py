@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import iso_week, label, percent
 from tessera.operators.ranking import dense_rank_of_dates, rank_of_dates, ties_at_max, top_one_per_group
 from tessera.operators.relational import checked_broadcast, nearest_dates
+from tessera.session import stored
 from tessera.sources.tables import read_tables
 
 BONUS_ITEM = "sushi"
@@ -184,7 +185,11 @@ def member_flag(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> Da
 
 
 def member_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    flagged = member_flag(purchases, menu, members)
+    """All sales with their membership flag; those of members ranked by date (null for the rest).
+
+    The flagged sales are stored, so that purchases are read and joined once.
+    """
+    flagged = stored(member_flag(purchases, menu, members), "flagged-sales")
     ys = flagged.where(F.col("member") == "Y")
     ranked = rank_of_dates(ys, "customer_id", "order_date", "ranking")
     ns = flagged.where(F.col("member") == "N").withColumn("ranking", F.lit(None).cast("int"))

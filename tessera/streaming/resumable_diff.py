@@ -1,72 +1,93 @@
 """The snapshot comparison as a job that can be stopped and restarted.
 
-Progress is kept by Structured Streaming's offset and commit logs in a work
-folder, so a restart continues where the last run stopped and finished work
-is not redone:
-
-1. **prepare** -- the raw lines stream into a parsed, narrow table
-   partitioned by a hash bucket of the key (file sink: exactly-once), a
-   bounded number of input files per micro-batch so that a stop during this
-   step also loses at most one batch.
-2. **work list** -- the distinct bucket numbers of the prepared table
-   (``dropDuplicates`` on a stream, file sink: exactly-once).
-3. **compare** -- the work list is read as a stream, a few buckets per
-   micro-batch; each batch pairs and compares the rows of its buckets (all
-   rows of a key share a bucket) and writes them to
-   ``report/batch_id=<n>/attempt=<t>``.  A batch replayed after a failure
-   writes a new, later attempt; reading keeps the latest attempt of each
-   batch, so every pair is reported exactly once.
-
-Within a batch the pairing uses the same balanced numbering as the one-shot
-comparison, so a hot key in one bucket is still spread over many tasks.
-
-Sizes follow the input: by default one bucket per ``BYTES_PER_BUCKET`` of
-stored input and about ``BYTES_PER_BATCH`` per micro-batch.  The bucket count
-of a work folder is recorded there on the first run and reused on every
-restart, since rows bucketed two ways would split keys.
+Progress is kept in a work folder, so a restart continues where the last run
+stopped and finished work is not redone:
+
+1. **prepare** -- the raw lines stream into a parsed, narrow table partitioned
+   by a hash bucket of the key.  Structured Streaming's logs record which input
+   files are done; lines added later are taken up by the next run.
+2. **compare** -- one bucket after the other is paired (all rows of a key share
+   a bucket) and written to ``report/upto=<n>/bucket=<b>``, where ``n`` is the
+   last prepared batch.  A finished bucket is skipped by a restart, unless lines
+   have arrived since.
+
+Every write goes to a folder ``attempt=<t>`` of its own.  One that was broken
+off is never read: it lacks the marker that Spark leaves at the end of a job.
+Within a bucket the pairing uses the same balanced numbering as the one-shot
+comparison, so a hot key is still spread over many tasks.
+
+The bucket count follows the size of the input.  It is recorded in the work
+folder on the first run and reused on every restart, since rows bucketed two
+ways would split keys.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.diff import align, compare
-from tessera.plans.snapshots import KEY, MANDATORY, PAIR_ORDER
+from tessera.operators.diff import align_stored, compare
+from tessera.plans.snapshots import KEY, MANDATORY, PAIR_ORDER, report_schema
 from tessera.session import new_work_dir
-from tessera.sources.tables import table_path
 from tessera.sources.snapshot import parse_lines
-from tessera.streaming.changelog import attempt_id, latest_attempts, stream_table
+from tessera.sources.tables import table_path
+from tessera.streaming.changelog import attempt_id, stream_table
+
+BYTES_PER_BUCKET = 64 * 1024**3
+FILES_PER_PREPARE_BATCH = 10_000
+# Files per bucket and prepared batch: a bucket's rows are written by this many tasks.
+PARTS_PER_BUCKET = 8
 
-BYTES_PER_BUCKET = 256 * 1024**2
-BYTES_PER_BATCH = 64 * 1024**3
-MAX_BUCKETS = 1 << 16
-FILES_PER_PREPARE_BATCH = 64
+_TEXT_COLUMNS = list(dict.fromkeys([*KEY, *PAIR_ORDER[:-1], *MANDATORY]))
+_PREPARED = f"snapshot string, line_no long, {', '.join(f'{c} string' for c in _TEXT_COLUMNS)}, bucket int"
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path`` (a file or a folder), from the file system's metadata."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 
-def sizes_for(total_bytes: int, bytes_per_bucket: int = BYTES_PER_BUCKET, bytes_per_batch: int = BYTES_PER_BATCH) -> tuple[int, int]:
-    """(buckets, buckets per micro-batch) for an input of ``total_bytes``."""
-    buckets = min(MAX_BUCKETS, max(1, -(-total_bytes // bytes_per_bucket)))
-    per_batch = max(1, bytes_per_batch // bytes_per_bucket)
-    return buckets, per_batch
+def buckets_for(total_bytes: int, bytes_per_bucket: int = BYTES_PER_BUCKET) -> int:
+    """Number of buckets for an input of ``total_bytes``."""
+    return max(1, -(-total_bytes // bytes_per_bucket))
+
+
+def _write(df: DataFrame, path: str, *partition_by: str) -> None:
+    out = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    out.partitionBy(*partition_by).parquet(f"{path}/attempt={attempt_id()}")
+
+
+def _finished(spark: SparkSession, path: str) -> dict[int, str]:
+    """The latest finished attempt under each ``<name>=<number>`` of ``path``, by number."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    fs, pattern = _file_system(spark, f"{literal}/*=*/attempt=*/_SUCCESS")
+    attempts = sorted(str(found.getPath().getParent()) for found in fs.globStatus(pattern) or [])
+    return {int(a.split("/")[-2].split("=")[1]): a for a in attempts}
+
+
+def _read_finished(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of the latest finished attempts under ``path``."""
+    empty = spark.createDataFrame([], schema)
+    attempts = list(_finished(spark, path).values())
+    if not attempts:
+        return empty
+    return spark.read.schema(empty.schema).option("basePath", path).parquet(*attempts).select(*empty.columns)
 
 
 def _recorded_buckets(spark: SparkSession, work: str, buckets: int) -> int:
     """The bucket count of ``work``: the first one recorded there, else ``buckets`` (now recorded)."""
     path = f"{work}/settings"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    fs, p = _file_system(spark, path)
+    if fs.exists(p):
         recorded = spark.read.schema("buckets int, attempt string").json(path)
         first = recorded.orderBy("attempt").select("buckets").first()
         if first is not None:
@@ -76,30 +97,18 @@ def _recorded_buckets(spark: SparkSession, work: str, buckets: int) -> int:
     return buckets
 
 
-def _prepare(spark: SparkSession, base: str, work: str, buckets: int, files_per_batch: int = FILES_PER_PREPARE_BATCH) -> None:
-    lines = stream_table(spark, base, "snapshot_lines", files_per_batch)
-    rows = parse_lines(lines).select("snapshot", *dict.fromkeys(["line_no", *KEY, *PAIR_ORDER[:-1], *MANDATORY]))
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int"))
-    (
-        rows.writeStream.format("parquet")
-        .partitionBy("bucket")
-        .option("path", f"{work}/prepared")
-        .option("checkpointLocation", f"{work}/prepared-checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-
+def _prepare(spark: SparkSession, base: str, work: str, buckets: int, files_per_batch: int) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
+        rows = parse_lines(lines).select("snapshot", "line_no", *_TEXT_COLUMNS).where(F.col("snapshot").isin("old", "new"))
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int"))
+        # a bucket is written by a few tasks, not by every task that read lines of it
+        dealt = rows.repartition("bucket", F.pmod(F.xxhash64("line_no"), F.lit(PARTS_PER_BUCKET)))
+        _write(dealt, f"{work}/prepared/batch_id={batch_id}", "bucket")
 
-def _work_list(spark: SparkSession, work: str, buckets: int) -> None:
-    prepared = spark.readStream.schema(spark.read.parquet(f"{work}/prepared").schema).parquet(f"{work}/prepared")
     (
-        prepared.select("bucket")
-        .dropDuplicates(["bucket"])
-        .repartition(buckets, "bucket")
-        .writeStream.format("json")
-        .option("path", f"{work}/todo")
-        .option("checkpointLocation", f"{work}/todo-checkpoint")
+        stream_table(spark, base, "snapshot_lines", files_per_batch)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{work}/prepared-checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -107,41 +116,28 @@ def _work_list(spark: SparkSession, work: str, buckets: int) -> None:
 
 
 def compare_rows(rows: DataFrame) -> DataFrame:
-    pairs = align(rows, KEY, PAIR_ORDER, ["line_no", *MANDATORY])
+    pairs = align_stored(rows, KEY, PAIR_ORDER, ["line_no", *MANDATORY])
     return compare(pairs, KEY, MANDATORY).drop("__old_missing", "__new_missing")
 
 
-def _compare(
-    spark: SparkSession, work: str, per_batch: int, after_batch: Callable[[int], None] | None
-) -> None:
-    prepared_path = f"{work}/prepared"
+def _report_folder(spark: SparkSession, work: str) -> str:
+    return f"{work}/report/upto={max(_finished(spark, f'{work}/prepared'), default=-1)}"
 
-    def run_batch(todo: DataFrame, batch_id: int) -> None:
-        # the work list of one batch: at most ``per_batch`` files of bucket numbers
-        buckets = [r.bucket for r in todo.select("bucket").distinct().collect()]
-        if buckets:
-            rows = spark.read.parquet(prepared_path).where(F.col("bucket").isin(buckets))
-            compare_rows(rows).write.mode("errorifexists").parquet(
-                f"{work}/report/batch_id={batch_id}/attempt={attempt_id()}"
-            )
-        if after_batch is not None:
-            after_batch(batch_id)
 
-    (
-        spark.readStream.schema("bucket int")
-        .option("maxFilesPerTrigger", per_batch)
-        .json(f"{work}/todo")
-        .writeStream.foreachBatch(run_batch)
-        .option("checkpointLocation", f"{work}/report-checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+def _compare(spark: SparkSession, work: str, buckets: int, after_bucket: Callable[[int], None] | None) -> None:
+    rows = _read_finished(spark, f"{work}/prepared", _PREPARED)
+    folder = _report_folder(spark, work)
+    done = _finished(spark, folder)
+    for bucket in range(buckets):
+        if bucket not in done:
+            _write(compare_rows(rows.where(F.col("bucket") == bucket)), f"{folder}/bucket={bucket}")
+            if after_bucket is not None:
+                after_bucket(bucket)
 
 
 def report(spark: SparkSession, work: str) -> DataFrame:
-    """The finished report: every pair once."""
-    return latest_attempts(spark, f"{work}/report").drop("batch_id", "attempt")
+    """The report as far as it is finished: every pair once, over all lines prepared so far."""
+    return _read_finished(spark, _report_folder(spark, work), report_schema(MANDATORY))
 
 
 def diff_files_resumable(
@@ -149,29 +145,22 @@ def diff_files_resumable(
     base: str,
     work: str | None = None,
     buckets: int | None = None,
-    per_batch: int | None = None,
-    after_batch: Callable[[int], None] | None = None,
+    after_bucket: Callable[[int], None] | None = None,
     files_per_prepare_batch: int = FILES_PER_PREPARE_BATCH,
 ) -> DataFrame:
     """Run (or resume) the comparison in ``work`` and return the report.
 
-    ``per_batch`` is the number of work-list files per micro-batch; the work
-    list is hash-partitioned by bucket into ``buckets`` files, so a file holds
-    about one bucket and a micro-batch about ``per_batch`` buckets.  Both
-    default to sizes derived from the stored input (:func:`sizes_for`); pick
-    them by hand so that one micro-batch fits the time you can afford to redo
-    after a stop.  A resumed run keeps the bucket count recorded by the first
-    run of ``work``.  ``files_per_prepare_batch`` bounds the input files
-    parsed per micro-batch of the prepare step.  ``after_batch`` is called
-    with each finished batch id (progress reporting); an exception raised
-    there stops the job, and calling this function again with the same
-    ``work`` resumes it.
+    A stop loses at most the bucket being compared, or the batch of at most
+    ``files_per_prepare_batch`` input files being parsed.  ``buckets`` defaults
+    to one per ``BYTES_PER_BUCKET`` of stored input; a resumed run keeps the
+    count recorded by the first run of ``work``.  ``after_bucket`` is called
+    with each bucket just finished (progress reporting); an exception raised
+    there stops the job, and calling this function again with the same ``work``
+    resumes it.  If lines were added to the table since, all buckets are
+    compared again, as any of them may have changed.
     """
     work = work or new_work_dir(spark, "diff-resumable")
-    auto_buckets, auto_per_batch = sizes_for(stored_bytes(spark, table_path(base, "snapshot_lines")))
-    buckets = _recorded_buckets(spark, work, buckets or auto_buckets)
-    per_batch = per_batch or auto_per_batch
+    buckets = _recorded_buckets(spark, work, buckets or buckets_for(stored_bytes(spark, table_path(base, "snapshot_lines"))))
     _prepare(spark, base, work, buckets, files_per_prepare_batch)
-    _work_list(spark, work, buckets)
-    _compare(spark, work, per_batch, after_batch)
+    _compare(spark, work, buckets, after_bucket)
     return report(spark, work)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -27,24 +28,61 @@ def test_stop_and_resume(spark, tmp_path):
     work = str(tmp_path / "w")
     seen = []
 
-    def stop_at_second(batch_id):
-        seen.append(batch_id)
+    def stop_at_second(bucket):
+        seen.append(bucket)
         if len(seen) == 2:
             raise Stop("stopped for the test")
 
-    with pytest.raises(Exception):
-        resumable_diff.diff_files_resumable(spark, base, work, buckets=16, per_batch=2, after_batch=stop_at_second)
+    with pytest.raises(Stop):
+        resumable_diff.diff_files_resumable(spark, base, work, buckets=6, after_bucket=stop_at_second)
     partial = resumable_diff.report(spark, work).count()
     assert partial > 0
     resumed = []
-    got = resumable_diff.diff_files_resumable(spark, base, work, buckets=16, per_batch=2, after_batch=resumed.append)
-    # the interrupted batch is replayed once; the batch before it is not redone
-    assert resumed[0] == seen[-1]
-    assert seen[0] not in resumed
+    got = resumable_diff.diff_files_resumable(spark, base, work, buckets=6, after_bucket=resumed.append)
+    assert sorted(seen + resumed) == list(range(6))  # every bucket is compared once, before or after the stop
     expected = duck(base, snapshots.DIFF_SQL)
     assert_same_rows(got.select(*expected.columns), expected)
 
 
+def test_broken_off_write_is_not_read(spark, tmp_path):
+    base = dataset("sf0.01")
+    work = str(tmp_path / "w")
+
+    def stop(bucket):
+        raise Stop("stopped for the test")
+
+    with pytest.raises(Stop):
+        resumable_diff.diff_files_resumable(spark, base, work, buckets=2, after_bucket=stop)
+    (attempt,) = glob.glob(os.path.join(glob.escape(work), "report", "*", "bucket=0", "attempt=*"))
+    os.rename(os.path.join(attempt, "_SUCCESS"), os.path.join(str(tmp_path), "marker"))
+    got = resumable_diff.diff_files_resumable(spark, base, work)
+    expected = duck(base, snapshots.DIFF_SQL)
+    assert_same_rows(got.select(*expected.columns), expected)
+
+
+def test_lines_added_after_a_run_are_compared(spark, tmp_path):
+    base = dataset("sf0.01")
+    table = str(tmp_path / "grown" / "snapshot_lines.parquet")
+    lines = spark.read.parquet(os.path.join(base, "snapshot_lines.parquet"))
+    work = str(tmp_path / "w")
+    lines.where("line_no % 2 = 0").write.parquet(table)
+    first = resumable_diff.diff_files_resumable(spark, str(tmp_path / "grown"), work, buckets=3).count()
+    lines.where("line_no % 2 = 1").write.mode("append").parquet(table)
+    got = resumable_diff.diff_files_resumable(spark, str(tmp_path / "grown"), work)
+    expected = duck(base, snapshots.DIFF_SQL)
+    assert 0 < first < len(expected)
+    assert_same_rows(got.select(*expected.columns), expected)
+
+
+def test_prepare_writes_few_files_per_bucket(spark, tmp_path):
+    split = str(tmp_path / "split")
+    lines = spark.read.parquet(os.path.join(dataset("sf0.01"), "snapshot_lines.parquet"))
+    lines.repartition(40).write.parquet(os.path.join(split, "snapshot_lines.parquet"))
+    resumable_diff.diff_files_resumable(spark, split, str(tmp_path / "w"), buckets=3)
+    files = glob.glob(str(tmp_path / "w" / "prepared" / "*" / "*" / "bucket=*" / "*.parquet"))
+    assert 3 <= len(files) <= 3 * resumable_diff.PARTS_PER_BUCKET
+
+
 def test_prepare_runs_in_file_batches(spark, tmp_path):
     base = dataset("sf0.01")
     split = str(tmp_path / "split")
@@ -58,27 +96,25 @@ def test_prepare_runs_in_file_batches(spark, tmp_path):
     assert_same_rows(got.select(*expected.columns), expected)
 
 
-def test_sizes_follow_input_bytes():
-    mb, gb = 1024**2, 1024**3
-    assert resumable_diff.sizes_for(7 * mb) == (1, 256)
-    assert resumable_diff.sizes_for(0) == (1, 256)
-    assert resumable_diff.sizes_for(100 * 1024 * gb) == (resumable_diff.MAX_BUCKETS, 256)
-    assert resumable_diff.sizes_for(10 * gb, bytes_per_bucket=gb, bytes_per_batch=4 * gb) == (10, 4)
+def test_buckets_follow_input_bytes():
+    gb = 1024**3
+    assert resumable_diff.buckets_for(0) == 1
+    assert resumable_diff.buckets_for(7 * gb) == 1
+    assert resumable_diff.buckets_for(100 * 1024 * gb) == 1600
+    assert resumable_diff.buckets_for(10 * gb, bytes_per_bucket=gb) == 10
 
 
 def test_restart_keeps_recorded_buckets(spark, tmp_path):
     base = dataset("sf0.01")
     work = str(tmp_path / "w")
-    seen = []
 
-    def stop_at_first(batch_id):
-        seen.append(batch_id)
+    def stop(bucket):
         raise Stop("stopped for the test")
 
-    with pytest.raises(Exception):
-        resumable_diff.diff_files_resumable(spark, base, work, buckets=4, per_batch=1, after_batch=stop_at_first)
-    got = resumable_diff.diff_files_resumable(spark, base, work, buckets=32, per_batch=1)
-    dirs = [d for d in os.listdir(os.path.join(work, "prepared")) if d.startswith("bucket=")]
-    assert 1 <= len(dirs) <= 4
+    with pytest.raises(Stop):
+        resumable_diff.diff_files_resumable(spark, base, work, buckets=4, after_bucket=stop)
+    got = resumable_diff.diff_files_resumable(spark, base, work, buckets=32)
+    buckets = glob.glob(os.path.join(work, "prepared", "*", "*", "bucket=*"))
+    assert 1 <= len(buckets) <= 4
     expected = duck(base, snapshots.DIFF_SQL)
     assert_same_rows(got.select(*expected.columns), expected)
