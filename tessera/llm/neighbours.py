@@ -207,7 +207,7 @@ def _search(least: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float, shards: int = 4) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float, shard_rows: int = 50_000) -> DataFrame:
     """(id, n_links, component_id) for every row of ``vectors`` (id: long, vector: array of numbers).
 
     Vectors link if the cosine between them is ``least`` or more; n_links
@@ -216,8 +216,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float, shards: int = 4) ->
     others the search finds nearly all (see ``linked``).  Vectors that are
     null, zero, or hold a null or non-finite component link with nothing;
     shorter ones count as filled with zeros.  Equal vectors are searched for
-    once.  A shard and its graph must fit a task (some 100,000 vectors), so
-    ``shards`` is to grow with the table.
+    once.  A shard and its graph must fit a task, so there are as many shards as
+    it takes to hold about ``shard_rows`` vectors each, and at least four.
     """
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     takes_part = F.coalesce(usable("vector") & (length > 0) & F.col("id").isNotNull(), F.lit(False))
@@ -225,7 +225,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float, shards: int = 4) ->
     good, _ = padded(vectors.where(takes_part), "vector")
     good = stored(good, "vectors")
     distinct = good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = stored(distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")), "distinct-vectors")
+    distinct = stored(distinct, "distinct-vectors")
+    shards = max(4, -(-distinct.count() // shard_rows))
+    distinct = distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
 
     graphs = stored(distinct.repartition("shard").mapInArrow(_build, "shard int, graph binary"), "graphs")
     queries = stored(pack_blocks(distinct, _QUERY_ROWS).select("block", "ids", "values"), "queries")

@@ -45,6 +45,8 @@ def test_linked_vectors_match_all_pairs(table):
     labels = np.arange(len(x))
     join_labels(labels, *np.nonzero(near))
     rows = {r.id: (r.n_links, r.component_id) for r in near_duplicate_vectors(vectors, 0.9).collect()}
+    many_shards = near_duplicate_vectors(vectors, 0.9, shard_rows=40)
+    assert {r.id: (r.n_links, r.component_id) for r in many_shards.collect()} == rows
     assert len(rows) == 605 and all(rows[i] == (0, i) for i in range(900, 905))
     links = near.sum(axis=1) - 1
     assert all(rows[i][0] <= links[i] for i in range(len(x)))
