@@ -14,6 +14,7 @@ from tessera.llm.neighbours import near_duplicate_vectors
 from tessera.llm.piece_counts import piece_counts
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.resampling import resample
+from tessera.llm.telling_words import telling_words
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.top_products import top_products
 from tessera.llm.vectors import usable
@@ -92,15 +93,21 @@ def piece_counts_of_documents(spark: SparkSession, base: str) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` drawn for their likeness to documents labelled good and not toxic.
 
-    The share drawn is that of good ones among the labels; without labels all
-    documents stay.  At most TARGET_ROWS labelled documents, chosen by hash,
-    are the example; the model of all text counts every document.
+    The share drawn is that of such documents among the labels; without labels
+    all documents stay.  At most TARGET_ROWS labelled documents, chosen by hash,
+    are the example, and as many toxic ones show which words give toxic text
+    away; the model of all text counts every document.
     """
-    share = labels.agg(F.avg("quality")).first()[0]
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("_good_id")).distinct()
-    sample = good.orderBy(F.xxhash64("_good_id")).limit(TARGET_ROWS)
-    marked = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_good_id"), "left")
-    return resample(marked, "_good_id is not null", 1.0 if share is None else share).drop("_good_id")
+    toxic = F.max(F.coalesce("toxic", F.lit(0))) == 1
+    labels = labels.groupBy(F.col("doc_id").alias("_label_id")).agg(toxic.alias("_toxic"), (F.min("quality") == 1).alias("_good"))
+    rate = lambda condition: F.avg(F.expr(condition).cast("double"))
+    share, toxic_share = labels.agg(rate("_good and not _toxic"), rate("_toxic")).first()
+    sample = lambda condition: labels.where(condition).select("_label_id", "_toxic").orderBy(F.xxhash64("_label_id")).limit(TARGET_ROWS)
+    examples = sample("_good and not _toxic").union(sample("_toxic"))
+    marked = docs.join(F.broadcast(examples), F.col("doc_id") == F.col("_label_id"), "left")
+    words = telling_words(marked.where("_toxic is not null").withColumnRenamed("_toxic", "of_kind"), toxic_share or 0.0)
+    drawn = resample(marked, "not _toxic", 1.0 if share is None else share, against=words.most_telling)
+    return drawn.drop("_label_id", "_toxic")
 
 
 def sampled_documents(spark: SparkSession, base: str) -> DataFrame:

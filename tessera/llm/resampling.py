@@ -13,7 +13,8 @@ gives itself away by its form as much as by its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHAPES = [r"^\p{Lu}[^\p{Ll}]+$", r"[!?]$", r"[#%&$*|<>{}=~^_\\]", r"[.,;:]$", r"[0-9]", r"^[^\p{L}\p{N}]+$"]
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
+def hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of every word, from its bytes."""
     content = np.frombuffer(b"".join(w.encode() + b"\0" for w in words.to_pylist()), dtype=np.uint8).astype(np.uint64)
     ends = np.flatnonzero(content == 0)
@@ -42,20 +43,32 @@ def _hashes(words: pa.Array) -> np.ndarray:
         return sums[ends + 1] - sums[np.append(0, ends[:-1] + 1)]
 
 
-def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams of the texts, and where each text's begin: three for every word."""
+class Words(NamedTuple):
+    """Words of some texts: the distinct ones, the place there of each word in turn, and where each text's begin."""
+
+    distinct: pa.Array
+    index: np.ndarray
+    starts: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
     split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     rows = split.offsets.to_numpy().astype(np.int64)
     words = split.flatten().dictionary_encode()
-    distinct, index = words.dictionary, words.indices.to_numpy()
+    return Words(words.dictionary, words.indices.to_numpy(), rows - rows[0])
+
+
+def ngram_buckets(texts: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all n-grams of the texts, and where each text's begin: three for every word."""
+    distinct, index, rows = texts
     if not len(distinct):
-        return np.zeros(0, np.int64), rows - rows[0]
-    word = _hashes(pc.utf8_lower(distinct))[index]
+        return np.zeros(0, np.int64), rows
+    word = hashes(pc.utf8_lower(distinct))[index]
     shape = sum(
         pc.match_substring_regex(distinct, p).to_numpy(zero_copy_only=False).astype(np.uint64) << np.uint64(i)
         for i, p in enumerate(_SHAPES)
     )[index]
-    starts = rows[:-1][np.diff(rows) > 0] - rows[0]
+    starts = rows[:-1][np.diff(rows) > 0]
     before = np.append(np.uint64(1), word[:-1])
     shape |= (word == before).astype(np.uint64) << np.uint64(len(_SHAPES))
     shape_before = np.append(np.uint64(0), shape[:-1])
@@ -70,7 +83,7 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ],
             axis=1,
         )
-    return grams.astype(np.int64).ravel(), (rows - rows[0]) * 3
+    return grams.astype(np.int64).ravel(), rows * 3
 
 
 def log_ratios(docs: DataFrame, is_target: str) -> np.ndarray:
@@ -79,7 +92,7 @@ def log_ratios(docs: DataFrame, is_target: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, target = np.zeros((2, _BUCKETS), dtype=np.int64)
         for batch in in_parts(batches, 1 << 22):
-            grams, ends = ngram_buckets(batch.column("text"))
+            grams, ends = ngram_buckets(split_words(batch.column("text")))
             every += np.bincount(grams, minlength=_BUCKETS)
             chosen = np.repeat(batch.column("chosen").to_numpy(zero_copy_only=False), np.diff(ends))
             target += np.bincount(grams[chosen], minlength=_BUCKETS)
@@ -113,22 +126,30 @@ def _kth_largest(values: DataFrame, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, is_target: str, share: float, seed: int = 42) -> DataFrame:
+def resample(
+    docs: DataFrame, is_target: str, share: float, seed: int = 42, against: Callable[[Words], np.ndarray] | None = None
+) -> DataFrame:
     """A ``share`` of ``docs`` (doc_id, text), drawn by how much more they are like the target than like all documents.
 
     ``is_target`` is the SQL condition of the target sample's rows.  Adds
     n_grams, log_importance and draw_key (log_importance with noise, which
     follows from doc_id and seed, so reruns agree).  Texts without words have
     log_importance 0.  Without any target rows all documents are equally
-    likely.  Other columns are kept, but for those named like one added here.
+    likely.  ``against`` gives each text's log odds of being unlike the target
+    for another reason; where they are above 0, log_importance is at most their
+    negative.  Other columns are kept, but for those named like one added here.
     """
     docs = without(docs, ["n_grams", "log_importance", "draw_key", "_noise"])
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, is_target))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 1 << 22):
-            grams, ends = ngram_buckets(batch.column("text"))
+            words = split_words(batch.column("text"))
+            grams, ends = ngram_buckets(words)
             total = np.diff(np.concatenate([[0.0], np.cumsum(ratios.value[grams])])[ends])
+            if against is not None:
+                odds = against(words)
+                total = np.where(odds > 0, np.minimum(total, -odds), total)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.diff(ends)), pa.array(total)], names=[*batch.schema.names, "n_grams", "log_importance"]
             )
