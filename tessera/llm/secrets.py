@@ -4,10 +4,15 @@ A key looks random in the alphabet it is written in; names, paths and numbers
 do not.  Each long string without spaces gets an alphabet by the characters it
 has, and three tests of the hypothesis that it is random there: chi-squared for
 equal use of the alphabet, the number of runs in its lower and upper half, and
-the correlation of neighbours.  Short strings have little to show in a test, so
-strings of similar length are judged together: within each class of length the
-false discovery rate of "not random" is held by the Benjamini-Hochberg rule,
-and what is not found out as ordinary counts as a key.
+the correlation of neighbours.  Digits among letters of one case are also usual
+in names, most of which are too short to fail these; there a fourth test looks
+at how vowels, consonants and digits follow each other, and a string that only
+changes between digits and letters more often than by chance stays a key.
+
+Short strings have little to show in a test, so strings of similar length are
+judged together: within each class of length the false discovery rate of "not
+random" is held by the Benjamini-Hochberg rule, and what is not found out as
+ordinary counts as a key.
 
 Everything is built from column expressions.
 """
@@ -36,8 +41,14 @@ _ENCODINGS = [
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", _DIGITS + "abcdef"),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", _DIGITS + "ABCDEF"),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", _UPPER + "234567"),
+    (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", _DIGITS + _LOWER),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", _DIGITS + _UPPER),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$", _UPPER + _LOWER + _DIGITS + "+/"),
 ]
+#: Digits, vowels and consonants: their shares of a random string, and in names how often each follows each.
+_SOUNDS = "".join("0" if c in _DIGITS else "1" if c in "aeiou" else "2" for c in _DIGITS + _LOWER)
+_SHARES = [_SOUNDS.count(c) / len(_SOUNDS) for c in "012"]
+_IN_NAMES = [[0.65, 0.10, 0.25], [0.05, 0.20, 0.75], [0.05, 0.45, 0.50]]
 #: Classes of length by their first length, and the width of the bins in which test results are counted.
 _LENGTHS = (20, 32, 48, 96)
 _BIN = 0.05
@@ -77,8 +88,26 @@ def _alphabet(text: Column) -> Column:
     return alphabet
 
 
+def _likeness_to_names(text: Column) -> Column:
+    """How much more a string of digits and letters sounds like a name than random ones do, in standard deviations."""
+    score = [[math.log(p / q) for p, q in zip(row, _SHARES)] for row in _IN_NAMES]
+    sounds = range(3)
+    mean = sum(_SHARES[a] * _SHARES[b] * score[a][b] for a in sounds for b in sounds)
+    score = [[x - mean for x in row] for row in score]
+    # Pairs that share a character vary together.
+    variance = sum(
+        _SHARES[a] * _SHARES[b] * _SHARES[c] * (score[a][b] ** 2 + 2 * score[a][b] * score[b][c])
+        for a in sounds for b in sounds for c in sounds
+    )
+    sound = F.transform(F.split(F.translate(F.lower(text), _DIGITS + _LOWER, _SOUNDS), ""), lambda c: c.cast("int"))
+    pairs = F.arrays_zip(F.slice(sound, 1, F.size(sound) - 1).alias("a"), F.slice(sound, 2, F.size(sound)).alias("b"))
+    scores = F.array(*[F.lit(x) for row in score for x in row])
+    total = F.aggregate(pairs, F.lit(0.0), lambda so_far, p: so_far + F.get(scores, p["a"] * 3 + p["b"]))
+    return total / F.sqrt(variance * (F.length(text) - 1))
+
+
 def _departure(span: Column) -> Column:
-    """How far a string is from random in its alphabet, in standard deviations: the largest of three tests."""
+    """How far a string is from random in its alphabet, in standard deviations: the largest of its tests."""
     text = span["text"]
     alphabet = _alphabet(text)
     size = F.length(alphabet).cast("double")
@@ -94,12 +123,13 @@ def _departure(span: Column) -> Column:
 
     pairs = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, 2, F.size(codes)).alias("b"))
     turns = F.size(F.filter(pairs, lambda p: (p["a"] < size / 2) != (p["b"] < size / 2)))
-    runs = F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+    runs = ((n - 1) / 2 - turns) / F.sqrt((n - 1) / 4)
 
     middle = (size - 1) / 2
     products = F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))
-    serial = F.abs(F.aggregate(products, F.lit(0.0), add)) / ((size * size - 1) / 12 * F.sqrt(n - 1))
-    return F.greatest(uniformity, runs, serial)
+    serial = F.aggregate(products, F.lit(0.0), add) / ((size * size - 1) / 12 * F.sqrt(n - 1))
+    one_case = F.greatest(uniformity, runs, serial, _likeness_to_names(text))
+    return F.when(size == len(_SOUNDS), one_case).otherwise(F.greatest(uniformity, F.abs(runs), F.abs(serial)))
 
 
 def _length_class(span: Column) -> Column:
@@ -137,7 +167,7 @@ def _ordinary_from(counts: Mapping[int, int], rate: float) -> int:
     total, beyond, first = sum(counts.values()), 0, _MAX_BIN + 1
     for b in sorted(counts, reverse=True):
         beyond += counts[b]
-        # Each of three tests may be the largest; two of them look to both sides.
+        # Each of three tests may be the largest, two of them to both sides; or each of four to one side, which is less.
         chance = min(1.0, 2.5 * math.erfc(b * _BIN / math.sqrt(2)))
         if chance <= rate * beyond / total:
             first = b
