@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tessera.llm import mixing, packing, secrets, simhash, token_store
 from tessera.llm.neighbours import near_duplicate_vectors
 from tessera.llm.piece_counts import piece_counts
+from tessera.llm.quality_rules import judge
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.resampling import resample
+from tessera.llm.target_sampling import sample_like
 from tessera.llm.telling_words import telling_words
 from tessera.llm.tokens import tokenizer_file
 from tessera.llm.top_products import top_products
@@ -134,3 +136,23 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts by word runs, and the rank of the five percent drawn."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    drawn = sample_like(docs, read_table(spark, base, "benchmark"), percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def judged_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's figures and whether the quality rules keep it.
+
+    At most TARGET_ROWS documents labelled good and not toxic, chosen by hash,
+    are the trusted ones.
+    """
+    good = read_table(spark, base, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    trusted = good.select(F.col("doc_id").alias("_label_id")).distinct().orderBy(F.xxhash64("_label_id")).limit(TARGET_ROWS)
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    marked = docs.join(F.broadcast(trusted), F.col("doc_id") == F.col("_label_id"), "left")
+    return judge(marked, "_label_id is not null").drop("_label_id")
