@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import mixing, packing, secrets, simhash, token_store
+from tessera.llm.hard_negatives import hard_negatives
 from tessera.llm.neighbours import near_duplicate_vectors
 from tessera.llm.piece_counts import piece_counts
 from tessera.llm.quality_rules import judge
@@ -156,3 +157,10 @@ def judged_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     marked = docs.join(F.broadcast(trusted), F.col("doc_id") == F.col("_label_id"), "left")
     return judge(marked, "_label_id is not null").drop("_label_id")
+
+
+def negatives_of_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh one counts as of the label after its own."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives(vectors, "id % 50 = 0", positives=5, negatives=3, window=(50, 95), scale=256)
