@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.baskets import most_often_together
 from tessera.operators.ranking import ties_at_max, top_one_per_group
 from tessera.operators.relational import checked_broadcast
 from tessera.sources.tables import read_tables
@@ -182,6 +183,20 @@ def listeners_per_genre_approx(invoice: DataFrame, invoice_line: DataFrame, trac
 # -- jobs over a dataset folder ------------------------------------------------
 
 
+def buyers(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame) -> DataFrame:
+    """(customer_id, track_id) of every known line of a known invoice, whatever its quantity."""
+    known = invoice_line.join(track.select("track_id"), "track_id", "left_semi").select("invoice_id", "track_id")
+    return known.join(invoice.select("invoice_id", "customer_id"), "invoice_id").select("customer_id", "track_id")
+
+
+def bought_together(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame, k: int = 10) -> DataFrame:
+    """For each track the ``k`` others that share most buyers with it."""
+    held = buyers(invoice, invoice_line, track).select(F.col("customer_id").alias("basket"), F.col("track_id").alias("item"))
+    return most_often_together(held, k).select(
+        F.col("item").alias("track_id"), "place", F.col("other").alias("other_track_id"), F.col("baskets").alias("customers")
+    )
+
+
 def music_invoices_by_country(spark: SparkSession, base: str) -> DataFrame:
     return invoices_by_country(*read_tables(spark, base, "invoice"))
 
@@ -230,6 +245,10 @@ def music_top_customer_by_country_ties(spark: SparkSession, base: str) -> DataFr
     return top_customer_by_country_ties(*read_tables(spark, base, "invoice"))
 
 
+def music_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return bought_together(*read_tables(spark, base, "invoice", "invoice_line", "track"))
+
+
 def music_country_revenue(spark: SparkSession, base: str) -> DataFrame:
     return country_revenue(*read_tables(spark, base, "invoice"))
 
@@ -321,3 +340,12 @@ SELECT billing_country, count(*) AS invoices, count(DISTINCT customer_id) AS cus
        CAST(sum(total) AS DOUBLE) / count(*) AS avg_total
 FROM invoice GROUP BY billing_country
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT i.customer_id, l.track_id FROM invoice_line l JOIN invoice i ON l.invoice_id = i.invoice_id
+           WHERE l.track_id IN (SELECT track_id FROM track)),
+n AS (SELECT x.track_id, y.track_id AS other_track_id, count(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.track_id <> y.track_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY customers DESC, other_track_id) AS place FROM n)
+SELECT track_id, CAST(place AS INTEGER) AS place, other_track_id, customers FROM r WHERE place <= 10
+"""
