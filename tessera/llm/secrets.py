@@ -4,10 +4,10 @@ A key looks random in the alphabet it is written in; names, paths and numbers
 do not.  Each long string without spaces gets an alphabet by the characters it
 has, and three tests of the hypothesis that it is random there: chi-squared for
 equal use of the alphabet, the number of runs in its lower and upper half, and
-the correlation of neighbours.  Digits among letters of one case are also usual
-in names, most of which are too short to fail these; there a fourth test looks
-at how vowels, consonants and digits follow each other, and a string that only
-changes between digits and letters more often than by chance stays a key.
+the correlation of neighbours.  Most names that hold digits are too short to
+fail these, so a fourth test looks at how vowels, consonants, capitals and digits
+follow each other.  A string of one case that only changes between digits and
+letters more often than by chance stays a key.
 
 Short strings have little to show in a test, so strings of similar length are
 judged together: within each class of length the false discovery rate of "not
@@ -21,10 +21,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.expressions import in_blocks, let, running
 from tessera.llm.frames import without
 
 #: Known shapes in order of precedence: pattern, and the least length of the group that counts.
@@ -45,33 +47,60 @@ _ENCODINGS = [
     (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", _DIGITS + _UPPER),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$", _UPPER + _LOWER + _DIGITS + "+/"),
 ]
-#: Digits, vowels and consonants: their shares of a random string, and in names how often each follows each.
-_SOUNDS = "".join("0" if c in _DIGITS else "1" if c in "aeiou" else "2" for c in _DIGITS + _LOWER)
-_SHARES = [_SOUNDS.count(c) / len(_SOUNDS) for c in "012"]
-_IN_NAMES = [[0.65, 0.10, 0.25], [0.05, 0.20, 0.75], [0.05, 0.45, 0.50]]
+
+
+class Sounds(NamedTuple):
+    """Kinds of characters: which kind each letter is, their shares of a random string, and in names how often each follows each."""
+
+    letters: str
+    kinds: str
+    shares: list[float]
+    in_names: list[list[float]]
+
+
+def _sounds(letters: str, kind: Callable[[str], int], in_names: list[list[float]]) -> Sounds:
+    kinds = "".join(str(kind(c)) for c in letters)
+    return Sounds(letters, kinds, [kinds.count(str(k)) / len(kinds) for k in range(len(in_names))], in_names)
+
+
+#: Strings of one case: digits, vowels, consonants.
+_ONE_CASE = _sounds(
+    _DIGITS + _LOWER, lambda c: 0 if c in _DIGITS else 1 if c in "aeiou" else 2, [[0.65, 0.10, 0.25], [0.05, 0.20, 0.75], [0.05, 0.45, 0.50]]
+)
+#: Strings of both cases: digits, small vowels, small consonants, capitals, marks.
+_BOTH_CASES = _sounds(
+    _DIGITS + _LOWER + _UPPER + "+/",
+    lambda c: 0 if c in _DIGITS else 1 if c in "aeiou" else 2 if c in _LOWER else 3 if c in _UPPER else 4,
+    [
+        [0.50, 0.05, 0.12, 0.20, 0.13],
+        [0.03, 0.12, 0.72, 0.07, 0.06],
+        [0.03, 0.42, 0.42, 0.07, 0.06],
+        [0.03, 0.42, 0.38, 0.15, 0.02],
+        [0.15, 0.15, 0.35, 0.33, 0.02],
+    ],
+)
 #: Classes of length by their first length, and the width of the bins in which test results are counted.
 _LENGTHS = (20, 32, 48, 96)
 _BIN = 0.05
 _MAX_BIN = 400
 
-_SPAN = "struct<start:int,end:int,text:string>"
-_OWN = ["_text", "_keys", "_base"]
+_OWN = ["_text", "_found"]
 
 
 def _spans(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``, leftmost and not overlapping, with their places in code points."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern)
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+
+    def placed(every: Column) -> Column:
+        before = running(every, F.lit(0), lambda at, p: at + F.length(p["gap"]) + F.length(p["hit"]))
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("text"))
-        return F.struct(end.alias("at"), F.array_append(so_far["found"], span).alias("found"))
+        def span(pair: Column, start: Column) -> Column:
+            return F.struct(start.alias("start"), (start + F.length(pair["hit"])).alias("end"), pair["hit"].alias("text"))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(pairs, empty, add)["found"]).otherwise(empty["found"])
+        return let(before, lambda at: F.transform(every, lambda p, i: span(p, F.get(at, i) + F.length(p["gap"]))))
+
+    found = let(F.filter(pairs, lambda p: p["hit"].isNotNull()), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.slice(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("text"))), 1, 0))
 
 
 def _known(text: Column, kind: str) -> Column:
@@ -88,21 +117,21 @@ def _alphabet(text: Column) -> Column:
     return alphabet
 
 
-def _likeness_to_names(text: Column) -> Column:
-    """How much more a string of digits and letters sounds like a name than random ones do, in standard deviations."""
-    score = [[math.log(p / q) for p, q in zip(row, _SHARES)] for row in _IN_NAMES]
-    sounds = range(3)
-    mean = sum(_SHARES[a] * _SHARES[b] * score[a][b] for a in sounds for b in sounds)
+def _likeness_to_names(text: Column, sounds: Sounds) -> Column:
+    """How much more a string sounds like a name than random ones do, in standard deviations."""
+    shares, names, kinds = sounds.shares, sounds.in_names, range(len(sounds.shares))
+    score = [[math.log(p / q) for p, q in zip(row, shares)] for row in names]
+    mean = sum(shares[a] * shares[b] * score[a][b] for a in kinds for b in kinds)
     score = [[x - mean for x in row] for row in score]
     # Pairs that share a character vary together.
     variance = sum(
-        _SHARES[a] * _SHARES[b] * _SHARES[c] * (score[a][b] ** 2 + 2 * score[a][b] * score[b][c])
-        for a in sounds for b in sounds for c in sounds
+        shares[a] * shares[b] * shares[c] * (score[a][b] ** 2 + 2 * score[a][b] * score[b][c])
+        for a in kinds for b in kinds for c in kinds
     )
-    sound = F.transform(F.split(F.translate(F.lower(text), _DIGITS + _LOWER, _SOUNDS), ""), lambda c: c.cast("int"))
+    sound = F.transform(F.split(F.translate(text, sounds.letters, sounds.kinds), ""), lambda c: c.cast("int"))
     pairs = F.arrays_zip(F.slice(sound, 1, F.size(sound) - 1).alias("a"), F.slice(sound, 2, F.size(sound)).alias("b"))
     scores = F.array(*[F.lit(x) for row in score for x in row])
-    total = F.aggregate(pairs, F.lit(0.0), lambda so_far, p: so_far + F.get(scores, p["a"] * 3 + p["b"]))
+    total = F.aggregate(pairs, F.lit(0.0), lambda so_far, p: so_far + F.get(scores, p["a"] * len(shares) + p["b"]))
     return total / F.sqrt(variance * (F.length(text) - 1))
 
 
@@ -128,8 +157,10 @@ def _departure(span: Column) -> Column:
     middle = (size - 1) / 2
     products = F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))
     serial = F.aggregate(products, F.lit(0.0), add) / ((size * size - 1) / 12 * F.sqrt(n - 1))
-    one_case = F.greatest(uniformity, runs, serial, _likeness_to_names(text))
-    return F.when(size == len(_SOUNDS), one_case).otherwise(F.greatest(uniformity, F.abs(runs), F.abs(serial)))
+    either_way = F.greatest(uniformity, F.abs(runs), F.abs(serial))
+    one_case = F.greatest(uniformity, runs, serial, _likeness_to_names(F.lower(text), _ONE_CASE))
+    both_cases = F.greatest(either_way, _likeness_to_names(plain, _BOTH_CASES))
+    return F.when(size == len(_ONE_CASE.letters), one_case).when(size == len(_BOTH_CASES.letters), both_cases).otherwise(either_way)
 
 
 def _length_class(span: Column) -> Column:
@@ -142,11 +173,27 @@ def _labelled(order: int, kind: str) -> Callable[[Column], Column]:
     )
 
 
+def _apart(base: Column, spans: Column) -> Column:
+    """The ``spans`` that overlap none of ``base``, found by going through both in order."""
+    order = len(PATTERNS)
+    both = F.concat(
+        F.transform(base, lambda b: F.struct(b["start"].alias("start"), b["order"].alias("order"), b["end"].alias("end"), F.lit("").alias("text"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), s["text"].alias("text"))),
+    )
+
+    def free(every: Column) -> Column:
+        reach = running(every, F.lit(0), lambda so_far, s: F.when(s["order"] < order, F.greatest(so_far, s["end"])).otherwise(so_far))
+        # Spans don't overlap each other, so only the next string may begin within one.
+        met = lambda s, after: F.coalesce((after["order"] < order) & (after["start"] < s["end"]), F.lit(False))
+        return let(reach, lambda r: F.filter(every, lambda s, i: (s["order"] == order) & (F.get(r, i) <= s["start"]) & ~met(s, F.get(every, i + 1))))
+
+    return F.when(F.size(spans) > 0, let(F.sort_array(both), free)).otherwise(F.slice(both, 1, 0))
+
+
 def _examined(docs: DataFrame) -> DataFrame:
-    """``docs`` with its known secrets (_base) and the tested strings apart from them (_keys)."""
+    """``docs`` with ``_found``: its known secrets (base), and the tested strings apart from them (keys)."""
     text = F.coalesce("text", F.lit(""))
     known = [F.transform(_known(text, kind), _labelled(i, kind)) for i, kind in enumerate(PATTERNS)]
-    apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     result = lambda s: F.least(F.greatest(F.floor(_departure(s) / _BIN), F.lit(0)), F.lit(_MAX_BIN)).cast("int")
     tested = lambda s: F.struct(
         s["start"].alias("start"),
@@ -154,12 +201,8 @@ def _examined(docs: DataFrame) -> DataFrame:
         _length_class(s).alias("length"),
         F.when(_alphabet(s["text"]).isNotNull(), result(s)).alias("bin"),
     )
-    return docs.withColumn("_base", F.array_sort(F.concat(*known))).withColumn(
-        "_keys",
-        F.filter(
-            F.transform(F.filter(_spans(text, _CANDIDATE), apart), tested), lambda t: t["bin"].isNotNull()
-        ),
-    )
+    keys = lambda base: F.filter(F.transform(let(_spans(text, _CANDIDATE), lambda spans: _apart(base, spans)), tested), lambda t: t["bin"].isNotNull())
+    return docs.withColumn("_found", let(F.sort_array(F.concat(*known)), lambda base: F.struct(base.alias("base"), keys(base).alias("keys"))))
 
 
 def _ordinary_from(counts: Mapping[int, int], rate: float) -> int:
@@ -167,8 +210,8 @@ def _ordinary_from(counts: Mapping[int, int], rate: float) -> int:
     total, beyond, first = sum(counts.values()), 0, _MAX_BIN + 1
     for b in sorted(counts, reverse=True):
         beyond += counts[b]
-        # Each of three tests may be the largest, two of them to both sides; or each of four to one side, which is less.
-        chance = min(1.0, 2.5 * math.erfc(b * _BIN / math.sqrt(2)))
+        # Each of four tests may be the largest, two of them to both sides.
+        chance = min(1.0, 3 * math.erfc(b * _BIN / math.sqrt(2)))
         if chance <= rate * beyond / total:
             first = b
     return first
@@ -185,14 +228,15 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     over all documents, which sets the limits, and once for the result.
     """
     examined = _examined(without(docs, ["secrets", *_OWN]))
-    results = examined.select(F.explode("_keys").alias("key")).groupBy("key.length", "key.bin").count().collect()
+    results = examined.select(F.explode("_found.keys").alias("key")).groupBy("key.length", "key.bin").count().collect()
     by_length: dict[int, dict[int, int]] = {}
     for r in results:
         by_length.setdefault(r["length"], {})[r["bin"]] = r["count"]
     limits = F.array(*[F.lit(_ordinary_from(by_length.get(i, {}), rate)) for i in range(len(_LENGTHS))])
     is_key = lambda t: t["bin"] < F.element_at(limits, t["length"] + 1)
-    keys = F.transform(F.filter("_keys", is_key), _labelled(len(PATTERNS), "random"))
-    return examined.withColumn("secrets", F.array_sort(F.concat("_base", keys))).drop("_base", "_keys")
+    random = _labelled(len(PATTERNS), "random")
+    all_ = lambda found: F.sort_array(F.concat(found["base"], F.transform(F.filter(found["keys"], is_key), random)))
+    return examined.withColumn("secrets", let(F.col("_found"), all_)).drop("_found")
 
 
 def described(secrets: Column) -> Column:
@@ -207,16 +251,28 @@ def redact(docs: DataFrame, mark: str = "[secret]", rate: float = 0.05) -> DataF
     A column ``n_chars`` is set to the new length where the text changed.
     """
     found = find_secrets(docs, rate)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(so_far: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), so_far["at"] + 1, s["start"] - so_far["at"])
-        out = F.when(s["start"] >= so_far["at"], F.concat(so_far["out"], gap, F.lit(mark))).otherwise(so_far["out"])
-        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), out.alias("out"))
-
-    rest = lambda so_far: F.concat(so_far["out"], F.substring(F.col("text"), so_far["at"] + 1, F.length("text")))
+    text = F.col("text")
+
+    def kept(every: Column) -> Column:
+        """The stretches between secrets, up to the end of the text; secrets that overlap leave none."""
+        reach = running(every, F.lit(0), lambda so_far, s: F.greatest(so_far, s["end"]))
+        gap = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        gaps = lambda r: F.concat(
+            F.filter(F.transform(every, lambda s, i: gap(F.get(r, i), s["start"])), lambda g: g["start"] <= g["end"]),
+            F.array(gap(F.get(r, F.size(every)), F.length(text))),
+        )
+        return let(reach, gaps)
+
+    def pieces(block: Column) -> Column:
+        """Texts of some stretches, cut from the part of the text that they lie in."""
+        first = F.get(block, F.lit(0))["start"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["end"] - first)
+        return let(part, lambda p: F.transform(block, lambda g: F.substring(p, g["start"] - first + 1, g["end"] - g["start"])))
+
+    blocks = F.filter(in_blocks(let(F.col("secrets"), kept)), lambda b: F.size(b) > 0)
     changed = F.size("secrets") > 0
-    clean = found.withColumn("text", F.when(changed, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text")))
+    joined = F.array_join(F.flatten(F.transform(blocks, pieces)), mark)
+    clean = found.withColumn("text", F.when(changed, joined).otherwise(text))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         clean = clean.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
