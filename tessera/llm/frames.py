@@ -48,7 +48,11 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 
 def in_parts(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut so that the column ``text`` of each holds about ``most_bytes`` at most, or a single row."""
+    """``batches`` cut so that the column ``text`` of each holds about ``most_bytes`` at most, or a single row.
+
+    Python workers serve many tasks; at the end the memory that this one no
+    longer needs goes back to the system.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
@@ -57,3 +61,4 @@ def in_parts(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 23) -> It
             end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()

@@ -25,8 +25,8 @@ from tessera.llm.frames import in_parts, offsets_of, stored, without
 from tessera.llm.tokens import encode_texts
 
 _RANK_BITS = 44
-#: Bytes of text encoded together; more of them share more words.
-_TEXT_AT_ONCE = 1 << 24
+#: Bytes of text encoded together; more of them share more words but take more memory.
+_TEXT_AT_ONCE = 1 << 22
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

@@ -31,8 +31,8 @@ _SKIPPABLE_IDS = 0x184D2A50
 _SKIPPABLE_TABLE = 0x184D2A5E
 _SEEKABLE = 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
-#: Bytes of text encoded together; more of them share more words.
-_TEXT_AT_ONCE = 1 << 24
+#: Bytes of text encoded together; more of them share more words but take more memory.
+_TEXT_AT_ONCE = 1 << 22
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 
