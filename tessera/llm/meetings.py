@@ -29,14 +29,17 @@ def meet(
     """Rows that ``run(object, visitor)`` makes of each pair of rows of ``objects`` and ``visitors``.
 
     Both have the columns of BLOCKS; ``objects`` are numbered from 0 to
-    ``n_objects`` - 1.  Where there are fewer objects than the cluster has
-    cores, the visitors of each are dealt to several tasks.
+    ``n_objects`` - 1.  A visitor with a number in a column ``visits`` meets
+    only so many of them, from the first on.  Where there are fewer objects
+    than the cluster has cores, the visitors of each are dealt to several tasks.
     """
     slices = max(1, -(-objects.sparkSession.sparkContext.defaultParallelism // max(1, n_objects)))
     own = (F.col("number") * slices).cast("int")
     first = objects.select(F.explode(F.sequence(own, own + slices - 1)).alias("task"), F.lit(0).alias("turn"), "content")
     turn = F.pmod(F.xxhash64("number"), F.lit(slices)).cast("int")
-    tasks = F.transform(F.sequence(F.lit(0), F.lit(max(n_objects, 1) - 1)), lambda place: place * slices + turn)
+    visits = F.col("visits") if "visits" in visitors.columns else F.lit(max(n_objects, 1))
+    places = F.slice(F.sequence(F.lit(0), F.lit(max(n_objects, 1) - 1)), F.lit(1), visits.cast("int"))
+    tasks = F.transform(places, lambda place: place * slices + turn)
     then = visitors.select(F.explode(tasks).alias("task"), F.lit(1).alias("turn"), "content")
     dealt = first.union(then).repartitionById(max(n_objects, 1) * slices, "task").sortWithinPartitions("turn")
 

@@ -10,7 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = "block long, size int, norm double, ids binary, values binary"
+from tessera.llm.meetings import BLOCKS, packed
+
+_BLOCK = "block long, size int, norm double, ids binary, values binary"
 
 
 def usable(vector: str) -> Column:
@@ -50,10 +52,21 @@ def pack_blocks(vectors: DataFrame, rows: int) -> DataFrame:
                 )
                 number += 1
 
-    return vectors.select(F.col("id").cast("long"), "vector").mapInArrow(run, BLOCK)
+    return vectors.select(F.col("id").cast("long"), "vector").mapInArrow(run, _BLOCK)
 
 
 def unpack(ids: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of a block."""
     names = np.frombuffer(ids, dtype=np.int64)
     return names, np.frombuffer(values, dtype=np.float64).reshape(len(names), -1)
+
+
+def as_visitors(blocks: DataFrame) -> DataFrame:
+    """Packed blocks as rows that ``meetings.meet`` takes for visitors: the ids and vectors of each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                yield packed(unpack(r["ids"], r["values"]), r["block"])
+
+    return blocks.select("block", "ids", "values").mapInArrow(run, BLOCKS)
