@@ -12,7 +12,6 @@ for all until enough are found.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +21,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import components, join_labels
 from tessera.llm.frames import stored
-from tessera.llm.vectors import pack_blocks, padded, unpack, usable
+from tessera.llm.meetings import BLOCKS, meet, packed
+from tessera.llm.vectors import as_visitors, pack_blocks, padded, usable
 
 _DEGREE = 24
 _BEAM = 24
 _AT_ONCE = 256
 _SEED = 7
-_QUERY_ROWS = 8192
+_QUERY_ROWS = 2048
 #: Queries of each task whose links are also counted one by one, and the share that the search must find.
 _AUDITED = 64
 _RECALL = 0.98
@@ -181,28 +181,23 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number in np.unique(shard):
         own = np.flatnonzero(shard == number)
         graph = Graph(vectors[own].astype(np.float32))
-        content = pickle.dumps((ids[own], copies[own], vectors[own], graph.levels))
-        yield pa.RecordBatch.from_pydict({"shard": pa.array([number], pa.int32()), "graph": [content]})
+        yield packed((ids[own], copies[own], vectors[own], graph), int(number))
 
 
 def _search(least: float):
     """For each linked vector the number of its links in a shard, and the smallest id that it is tied to there."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                ids, copies, vectors, levels = pickle.loads(r["graph"])
-                graph = Graph.__new__(Graph)
-                graph.x, graph.levels = vectors.astype(np.float32), levels
-                q_ids, queries = unpack(r["ids"], r["values"])
-                a, b = linked(graph, vectors, _unit(queries), least)
-                apart = q_ids[a] != ids[b]
-                a, b = a[apart], b[apart]
-                names, places = np.unique(np.concatenate([q_ids[a], ids[b]]), return_inverse=True)
-                labels, found = np.arange(len(names)), np.zeros(len(names), dtype=np.int64)
-                join_labels(labels, places[: len(a)], places[len(a) :])
-                np.add.at(found, places[: len(a)], copies[b])
-                yield pa.RecordBatch.from_pydict({"id": names, "tied_to": names[labels], "found": found})
+    def run(shard, block: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        ids, copies, vectors, graph = shard
+        q_ids, queries = block
+        a, b = linked(graph, vectors, _unit(queries), least)
+        apart = q_ids[a] != ids[b]
+        a, b = a[apart], b[apart]
+        names, places = np.unique(np.concatenate([q_ids[a], ids[b]]), return_inverse=True)
+        labels, found = np.arange(len(names)), np.zeros(len(names), dtype=np.int64)
+        join_labels(labels, places[: len(a)], places[len(a) :])
+        np.add.at(found, places[: len(a)], copies[b])
+        return pa.RecordBatch.from_pydict({"id": names, "tied_to": names[labels], "found": found})
 
     return run
 
@@ -229,13 +224,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float, shard_rows: int = 5
     shards = max(4, -(-distinct.count() // shard_rows))
     distinct = distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
 
-    graphs = stored(distinct.repartition("shard").mapInArrow(_build, "shard int, graph binary"), "graphs")
-    queries = stored(pack_blocks(distinct, _QUERY_ROWS).select("block", "ids", "values"), "queries")
-    blocks = [F.lit(r["block"]) for r in queries.select("block").collect()]
-    met = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(
-        graphs.withColumn("block", F.explode(F.array(*blocks).cast("array<bigint>"))), ["shard", "block"]
-    )
-    found = stored(met.select("ids", "values", "graph").mapInArrow(_search(least), "id long, tied_to long, found long"), "vector-links")
+    graphs = stored(distinct.repartitionById(shards, "shard").mapInArrow(_build, BLOCKS), "graphs")
+    queries = stored(as_visitors(pack_blocks(distinct, _QUERY_ROWS)), "queries")
+    found = stored(meet(graphs, queries, shards, _search(least), "id long, tied_to long, found long"), "vector-links")
 
     counts = found.groupBy("id").agg(F.sum("found").alias("found"))
     groups = components(found.select(F.col("id").alias("a"), F.col("tied_to").alias("b")))
