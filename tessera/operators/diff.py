@@ -5,21 +5,24 @@ never meets shop ``10``).  Within a key each side is numbered in a stable
 order and the i-th old row pairs with the i-th new row; a row without a
 partner pairs with an all-empty side.
 
-Most keys occur at most once per side.  One ``groupBy`` on the key pairs
-those, combined on the map side.  Only rows of keys that repeat are numbered,
-with :func:`number_within` (balanced under hot keys), and paired by a
-``groupBy`` on ``(key, occurrence)``.
+Most keys occur at most once per side.  Counting the rows of each key, numbers
+alone, tells which do; their two sides meet in a hash join, so full rows are
+never sorted.  Only rows of keys that repeat are numbered, with
+:func:`number_within` (balanced under hot keys), and joined on
+``(key, occurrence)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.positions import number_within
-from tessera.operators.relational import null_safe_join
+from tessera.operators.relational import checked_broadcast, null_safe_join
 from tessera.session import stored
 
 MATCH = "match"
@@ -54,18 +57,24 @@ def align_stored(
 ) -> DataFrame:
     """As :func:`align`, for rows of the two sides that are cheap to read several times."""
     is_old, is_new = F.col(side_col) == old, F.col(side_col) == new
-    record = F.struct(*[F.col(c) for c in payload])
-    sides = [F.max(F.when(is_old, record)).alias("old"), F.max(F.when(is_new, record)).alias("new")]
 
-    most = F.greatest(F.count_if(is_old), F.count_if(is_new)).alias("__most")
-    by_key = rows.groupBy(*keys).agg(most, *sides)
-    once = by_key.where(F.col("__most") == 1).select(*keys, F.lit(1).alias("occurrence"), "old", "new")
+    def pair(some: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Both sides of rows that ``on`` tells apart within a side; no key has many, so a hash table per task is small."""
+        record = F.struct(*[F.col(c) for c in payload])
+        left = some.where(is_old).select(*[F.col(c).alias(f"__old_{c}") for c in on], record.alias("old"))
+        right = some.where(is_new).select(*[F.col(c).alias(f"__new_{c}") for c in on], record.alias("new"))
+        same = reduce(and_, [F.col(f"__old_{c}").eqNullSafe(F.col(f"__new_{c}")) for c in on])
+        key = lambda c: F.when(F.col("old").isNotNull(), F.col(f"__old_{c}")).otherwise(F.col(f"__new_{c}"))
+        return left.join(right.hint("shuffle_hash"), same, "full_outer").select(*[key(c).alias(c) for c in on], "old", "new")
+
+    counts = rows.groupBy(*keys).agg(F.greatest(F.count_if(is_old), F.count_if(is_new)).alias("__most"))
+    repeated = checked_broadcast(stored(counts.where(F.col("__most") > 1).select(*keys), "repeated-keys"))
+    once = pair(null_safe_join(rows, repeated, keys, "left_anti"), keys).withColumn("occurrence", F.lit(1))
 
-    repeated = by_key.where(F.col("__most") > 1).select(*keys)
     again = null_safe_join(rows, repeated, keys, "left_semi")
     numbered = number_within(again, [side_col, *keys], [F.col(c).asc() for c in order], "occurrence")
-    pairs = numbered.withColumn("occurrence", F.col("occurrence").cast("int")).groupBy(*keys, "occurrence").agg(*sides)
-    return once.unionByName(pairs)
+    pairs = pair(numbered.withColumn("occurrence", F.col("occurrence").cast("int")), [*keys, "occurrence"])
+    return once.select(*keys, "occurrence", "old", "new").unionByName(pairs)
 
 
 def compared_columns(mandatory: Sequence[str], extras: Sequence[str] = ()) -> list[str]:
