@@ -61,3 +61,16 @@ def rank_of_dates(df: DataFrame, key: str, date_col: str, out_col: str = "rank")
     w = Window.partitionBy(key).orderBy(F.col(date_col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.withColumn(out_col, (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("int")).drop("__n")
     return null_safe_join(df, ranked, [key, date_col], "inner")
+
+
+def totals_with_labels(rows: DataFrame, keys: Sequence[str], labels: dict[str, str], totals: dict[str, Column]) -> DataFrame:
+    """Sums or counts ``totals`` per ``keys``, with the smallest text of each column in ``labels`` (new name: column).
+
+    A text in an aggregate makes Spark sort all rows.  A label hardly differs
+    within a key, so rows are first added up per key and label, by hash, and
+    the labels are chosen among what is left.
+    """
+    named = rows.select("*", *[F.col(c).alias(f"__label_{name}") for name, c in labels.items()])
+    parts = named.groupBy(*keys, *[f"__label_{name}" for name in labels]).agg(*[total.alias(name) for name, total in totals.items()])
+    chosen = [F.min(f"__label_{name}").alias(name) for name in labels]
+    return parts.groupBy(*keys).agg(*chosen, *[F.sum(name).cast(parts.schema[name].dataType).alias(name) for name in totals])

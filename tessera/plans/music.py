@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.baskets import most_often_together
-from tessera.operators.ranking import ties_at_max, top_one_per_group
+from tessera.operators.ranking import ties_at_max, top_one_per_group, totals_with_labels
 from tessera.operators.relational import checked_broadcast
 from tessera.sources.tables import read_tables
 
@@ -47,11 +47,8 @@ def best_city(invoice: DataFrame) -> DataFrame:
 
 def customer_totals(invoice: DataFrame, by_country: bool = False) -> DataFrame:
     keys = ["customer_id", "billing_country"] if by_country else ["customer_id"]
-    return invoice.groupBy(*keys).agg(
-        F.min("first_name").alias("first_name"),
-        F.min("last_name").alias("last_name"),
-        F.sum("total").alias("total_spending"),
-    )
+    names = {"first_name": "first_name", "last_name": "last_name"}
+    return totals_with_labels(invoice, keys, names, {"total_spending": F.sum("total")})
 
 
 def best_customer(invoice: DataFrame) -> DataFrame:
@@ -90,10 +87,9 @@ def genre_listeners(invoice: DataFrame, invoice_line: DataFrame, track: DataFram
 
 
 def top_genre_artists(track: DataFrame, genre: str = GENRE, k: int = 10) -> DataFrame:
+    tracks = track.where(F.col("genre_name") == genre)
     return (
-        track.where(F.col("genre_name") == genre)
-        .groupBy("artist_id")
-        .agg(F.min("artist_name").alias("name"), F.count(F.lit(1)).alias("number_of_songs"))
+        totals_with_labels(tracks, ["artist_id"], {"name": "artist_name"}, {"number_of_songs": F.count(F.lit(1))})
         .orderBy(F.col("number_of_songs").desc(), F.col("artist_id").asc())
         .limit(k)
     )
@@ -109,18 +105,14 @@ def spend_on_top_artist(invoice: DataFrame, invoice_line: DataFrame, track: Data
     lines = lines_with_tracks(invoice_line, track).withColumn("amount", F.col("unit_price") * F.col("quantity"))
     top = (
         lines.groupBy("artist_id")
-        .agg(F.min("artist_name").alias("artist_name"), F.sum("amount").alias("__sales"))
+        .agg(F.sum("amount").alias("__sales"))
         .orderBy(F.col("__sales").desc_nulls_last(), F.col("artist_id").asc())
         .limit(1)
         .select("artist_id")
     )
     mine = lines.join(F.broadcast(top), "artist_id", "inner").join(invoice, "invoice_id", "inner")
-    return mine.groupBy("customer_id").agg(
-        F.min("first_name").alias("first_name"),
-        F.min("last_name").alias("last_name"),
-        F.min("artist_name").alias("artist_name"),
-        F.sum("amount").cast("decimal(38,2)").alias("amount_spent"),
-    )
+    names = {name: name for name in ("first_name", "last_name", "artist_name")}
+    return totals_with_labels(mine, ["customer_id"], names, {"amount_spent": F.sum("amount").cast("decimal(38,2)")})
 
 
 def _country_genre_lines(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame) -> DataFrame:
@@ -129,9 +121,8 @@ def _country_genre_lines(invoice: DataFrame, invoice_line: DataFrame, track: Dat
 
 
 def top_genre_by_country(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame) -> DataFrame:
-    counts = _country_genre_lines(invoice, invoice_line, track).groupBy("country", "genre_id").agg(
-        F.count("quantity").alias("purchases"), F.min("genre_name").alias("name")
-    )
+    lines = _country_genre_lines(invoice, invoice_line, track)
+    counts = totals_with_labels(lines, ["country", "genre_id"], {"name": "genre_name"}, {"purchases": F.count("quantity")})
     top = top_one_per_group(
         counts, ["country"], [-F.col("purchases"), F.col("genre_id")], ["purchases", "name", "genre_id"]
     )
@@ -139,9 +130,8 @@ def top_genre_by_country(invoice: DataFrame, invoice_line: DataFrame, track: Dat
 
 
 def top_genre_by_country_ties(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame) -> DataFrame:
-    counts = _country_genre_lines(invoice, invoice_line, track).groupBy("country", "genre_id").agg(
-        F.count(F.lit(1)).alias("purchases_per_genre"), F.min("genre_name").alias("name")
-    )
+    lines = _country_genre_lines(invoice, invoice_line, track)
+    counts = totals_with_labels(lines, ["country", "genre_id"], {"name": "genre_name"}, {"purchases_per_genre": F.count(F.lit(1))})
     return ties_at_max(counts, ["country"], "purchases_per_genre").select(
         "purchases_per_genre", "country", "name", "genre_id"
     )
