@@ -7,7 +7,7 @@ column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import fixed, percent, standardize_date
@@ -145,6 +145,34 @@ def team_summary(matches: DataFrame) -> DataFrame:
     )
 
 
+def season_table(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """League table of every season: results, points, net run rate and position per team.
+
+    Deliveries are first added up per match and batting team, so the ball by
+    ball table is read once and only its totals meet the teams.
+    """
+    season = F.year(standardize_date("date", "yyyy-MM-dd")).alias("season")
+    teams = F.explode(F.array_distinct(F.array("team1", "team2"))).alias("team")
+    games = matches.select("id", season, "winner", teams).where(F.col("season").isNotNull())
+    won, open_ = F.count_if(F.col("winner") == F.col("team")), F.count_if(F.col("winner").isNull())
+    results = games.groupBy("season", "team").agg(F.count(F.lit(1)).alias("played"), won.alias("won"), open_.alias("no_result"))
+
+    fair = F.coalesce(~F.col("extras_type").isin("wides", "noballs"), F.lit(True))
+    batted = deliveries.groupBy("id", "batting_team").agg(F.sum("total_runs").alias("runs"), F.count_if(fair).alias("balls"))
+    own, other = F.col("batting_team") == F.col("team"), F.col("batting_team") != F.col("team")
+    per_over = lambda side: F.try_divide(F.sum(F.when(side, F.col("runs"))), F.sum(F.when(side, F.col("balls"))) / 6.0)
+    rates = (
+        games.where(F.col("winner").isNotNull()).join(batted, "id").groupBy("season", "team").agg((per_over(own) - per_over(other)).alias("net_run_rate"))
+    )
+    # A season has as many rows as teams, so numbering them in one task is cheap.
+    order = Window.partitionBy("season").orderBy(F.desc("points"), F.desc_nulls_last("net_run_rate"), "team")
+    table = results.join(rates, ["season", "team"], "left").withColumn("points", 2 * F.col("won") + F.col("no_result"))
+    return table.select(
+        "season", F.row_number().over(order).alias("position"), "team", "played", "won",
+        (F.col("played") - F.col("won") - F.col("no_result")).alias("lost"), "no_result", "points", "net_run_rate",
+    )
+
+
 def top_players_approx(matches: DataFrame, support: float = 0.02, error: float = 0.01) -> DataFrame:
     return heavy_hitters(matches, "player_of_match", support, error)
 
@@ -172,6 +200,10 @@ def cricket_matches_by_year(spark: SparkSession, base: str) -> DataFrame:
     return matches_by_year(_matches(spark, base))
 
 
+def cricket_season_table(spark: SparkSession, base: str) -> DataFrame:
+    return season_table(*read_tables(spark, base, "matches", "deliveries"))
+
+
 def cricket_margin_histograms(spark: SparkSession, base: str) -> DataFrame:
     return margin_histograms(_matches(spark, base))
 
@@ -366,3 +398,19 @@ SELECT player, coalesce(played.n, 0) AS matches_played, CAST(coalesce(runs, 0) A
 FROM everyone LEFT JOIN played USING (player) LEFT JOIN bat USING (player) LEFT JOIN gone USING (player)
 LEFT JOIN bowl USING (player) LEFT JOIN won USING (player) WHERE player IS NOT NULL
 """
+
+SEASON_TABLE_SQL = """
+WITH g AS (SELECT DISTINCT id, CAST(year(TRY_CAST(date AS DATE)) AS INTEGER) AS season, winner, unnest([team1, team2]) AS team
+           FROM matches WHERE TRY_CAST(date AS DATE) IS NOT NULL),
+r AS (SELECT season, team, count(*) AS played, count(*) FILTER (winner = team) AS won,
+             count(*) FILTER (winner IS NULL) AS no_result FROM g GROUP BY ALL),
+d AS (SELECT g.season, g.team, d.batting_team = g.team AS own, d.total_runs,
+             coalesce(d.extras_type NOT IN ('wides', 'noballs'), true) AS fair
+      FROM g JOIN deliveries d ON g.id = d.id WHERE g.winner IS NOT NULL),
+n AS (SELECT season, team, sum(total_runs) FILTER (own) / nullif(count(*) FILTER (own AND fair) / 6.0, 0)
+             - sum(total_runs) FILTER (NOT own) / nullif(count(*) FILTER (NOT own AND fair) / 6.0, 0) AS net_run_rate
+      FROM d GROUP BY ALL),
+t AS (SELECT r.*, 2 * won + no_result AS points, net_run_rate FROM r LEFT JOIN n USING (season, team))
+SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY points DESC, net_run_rate DESC NULLS LAST, team) AS INTEGER) AS position,
+       team, played, won, played - won - no_result AS lost, no_result, points, net_run_rate FROM t
+"""

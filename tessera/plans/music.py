@@ -173,6 +173,23 @@ def listeners_per_genre_approx(invoice: DataFrame, invoice_line: DataFrame, trac
 # -- jobs over a dataset folder ------------------------------------------------
 
 
+def sales_cube(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame) -> DataFrame:
+    """Sales by year, customer country and genre, with every subtotal and the grand total.
+
+    Lines are added up per customer first, so that the eight groupings repeat
+    those sums instead of every line.
+    """
+    sold = invoice.select("invoice_id", "customer_id", "country", F.year("invoice_date").alias("year"))
+    lines = lines_with_tracks(invoice_line, track).join(sold, "invoice_id")
+    each = lines.groupBy("year", "country", "genre_name", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")
+    )
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c)
+    return each.cube("year", "country", "genre_name").agg(
+        total("lines", "long"), total("units", "long"), total("revenue", "decimal(38,2)"), F.count_distinct("customer_id").alias("customers")
+    )
+
+
 def buyers(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame) -> DataFrame:
     """(customer_id, track_id) of every known line of a known invoice, whatever its quantity."""
     known = invoice_line.join(track.select("track_id"), "track_id", "left_semi").select("invoice_id", "track_id")
@@ -239,6 +256,10 @@ def music_bought_together(spark: SparkSession, base: str) -> DataFrame:
     return bought_together(*read_tables(spark, base, "invoice", "invoice_line", "track"))
 
 
+def music_sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    return sales_cube(*read_tables(spark, base, "invoice", "invoice_line", "track"))
+
+
 def music_country_revenue(spark: SparkSession, base: str) -> DataFrame:
     return country_revenue(*read_tables(spark, base, "invoice"))
 
@@ -339,3 +360,11 @@ n AS (SELECT x.track_id, y.track_id AS other_track_id, count(*) AS customers
 r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY customers DESC, other_track_id) AS place FROM n)
 SELECT track_id, CAST(place AS INTEGER) AS place, other_track_id, customers FROM r WHERE place <= 10
 """
+
+SALES_CUBE_SQL = """
+SELECT CAST(year(i.invoice_date) AS INTEGER) AS year, i.country, t.genre_name, count(*) AS lines,
+       CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(l.unit_price * l.quantity), 0) AS DECIMAL(38,2)) AS revenue, count(DISTINCT i.customer_id) AS customers
+FROM invoice_line l JOIN invoice i ON l.invoice_id = i.invoice_id JOIN track t ON l.track_id = t.track_id
+GROUP BY CUBE (year(i.invoice_date), i.country, t.genre_name)
+"""

@@ -23,6 +23,7 @@ CASES = [
     (cricket.cricket_match_preview, cricket.MATCH_PREVIEW_SQL, True),
     (cricket.cricket_team_summary, cricket.TEAM_SUMMARY_SQL, False),
     (cricket.cricket_player_careers, cricket.PLAYER_CAREERS_SQL, False),
+    (cricket.cricket_season_table, cricket.SEASON_TABLE_SQL, False),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (music.music_top_genre_by_country_ties, music.TOP_GENRE_BY_COUNTRY_TIES_SQL, False),
     (music.music_top_customer_by_country, music.TOP_CUSTOMER_BY_COUNTRY_SQL, False),
     (music.music_top_customer_by_country_ties, music.TOP_CUSTOMER_BY_COUNTRY_TIES_SQL, False),
+    (music.music_sales_cube, music.SALES_CUBE_SQL, False),
     (music.music_bought_together, music.BOUGHT_TOGETHER_SQL, False),
     (music.music_country_revenue, music.COUNTRY_REVENUE_SQL, False),
 ]
