@@ -121,6 +121,26 @@ def trend_panel(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return countries(trend).withColumn("doses_per_hundred", percent("vaccinations_to_date", "population")).drop("population")
 
 
+def waves(deaths: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Each country's epidemic waves: runs of days with a seven-day average of ``threshold`` cases per 100,000 people or more.
+
+    Repeated rows go first, so a location has one row a day and its windows are
+    bounded by the calendar.
+    """
+    days = countries(deaths).dropDuplicates(["location", "date"]).select("location", "date", "new_cases", "population")
+    by_day = Window.partitionBy("location").orderBy(F.unix_date("date"))
+    averaged = days.withColumn("avg7", F.avg("new_cases").over(by_day.rangeBetween(-6, 0)))
+    high = averaged.where(F.try_divide("avg7", "population") * 100000 >= threshold)
+    # Consecutive dates less their place in order give the same day, which names the run.
+    runs = high.withColumn("run", F.unix_date("date") - F.row_number().over(by_day))
+    found = runs.groupBy("location", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("new_cases").alias("cases"), F.max("avg7").alias("peak_avg7"), F.min_by("date", F.struct(-F.col("avg7"), F.col("date"))).alias("peak_date"),
+    )
+    number = F.row_number().over(Window.partitionBy("location").orderBy("start_date"))
+    return found.select("location", number.alias("wave"), "start_date", "end_date", "days", "cases", "peak_avg7", "peak_date")
+
+
 def location_summary(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """One row per country.  Maxima and minima ignore repeated rows by nature;
     the vaccination sum is taken over distinct vaccination rows."""
@@ -186,6 +206,10 @@ def covid_vaccination_totals(spark: SparkSession, base: str) -> DataFrame:
     return vaccination_totals(*read_tables(spark, base, "covid_deaths", "covid_vaccinations"))
 
 
+def covid_waves(spark: SparkSession, base: str) -> DataFrame:
+    return waves(read_tables(spark, base, "covid_deaths")[0])
+
+
 def covid_trend_panel(spark: SparkSession, base: str) -> DataFrame:
     return trend_panel(*read_tables(spark, base, "covid_deaths", "covid_vaccinations"))
 
@@ -284,3 +308,13 @@ t AS (SELECT d.location, d.date, d.continent, d.new_cases, d.new_deaths,
       FROM d)
 SELECT * EXCLUDE (population), vaccinations_to_date * 100.0 / nullif(population, 0) AS doses_per_hundred FROM t
 """
+
+WAVES_SQL = """
+WITH d AS (SELECT DISTINCT location, date, new_cases, population FROM covid_deaths WHERE continent IS NOT NULL),
+a AS (SELECT *, avg(new_cases) OVER (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS avg7 FROM d),
+h AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY location ORDER BY date) AS INTEGER) AS run
+      FROM a WHERE avg7 / nullif(population, 0) * 100000 >= 10),
+w AS (SELECT location, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days, sum(new_cases) AS cases,
+             max(avg7) AS peak_avg7, first(date ORDER BY avg7 DESC, date) AS peak_date FROM h GROUP BY location, run)
+SELECT location, CAST(row_number() OVER (PARTITION BY location ORDER BY start_date) AS INTEGER) AS wave, * EXCLUDE (location) FROM w
+"""

@@ -20,6 +20,7 @@ CASES = [
     (covid.covid_joined_panel, covid.JOINED_PANEL_SQL, False),
     (covid.covid_vaccination_totals, covid.VACCINATION_TOTALS_SQL, False),
     (covid.covid_location_summary, covid.LOCATION_SUMMARY_SQL, False),
+    (covid.covid_waves, covid.WAVES_SQL, False),
     (covid.covid_trend_panel, covid.TREND_PANEL_SQL, False),
 ]
 
