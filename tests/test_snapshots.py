@@ -17,6 +17,7 @@ from tests.conftest import assert_same_rows, dataset, duck
 CASES = [
     (snapshots.snapshot_parse, snapshots.PARSE_SQL),
     (snapshots.snapshot_align, snapshots.ALIGN_SQL),
+    (snapshots.product_catalog_build, snapshots.PRODUCT_CATALOG_SQL),
     (snapshots.diff_files, snapshots.DIFF_SQL),
     (snapshots.diff_selected_columns, snapshots.DIFF_SELECTED_COLUMNS_SQL),
     (snapshots.diff_mismatch_only, snapshots.DIFF_MISMATCH_ONLY_SQL),
