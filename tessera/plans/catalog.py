@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import stored
 from tessera.sources.tables import read_table
 
 TABLES = [
@@ -37,6 +38,38 @@ def profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def value_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column of ``tables`` its nulls, different values and most frequent value, all exact.
+
+    Values are counted as text, one aggregate per table that Spark combines
+    before the shuffle; what is left meets per column.  The most frequent value
+    is given for text columns only, ties to the smallest.
+    """
+    columns = [(name, f.name, f.dataType.simpleString() == "string") for name, df in tables.items() for f in df.schema.fields]
+    meta = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
+    zero_is_zero = lambda f: F.col(f.name) + 0.0 if f.dataType.simpleString() in ("double", "float") else F.col(f.name)
+    counts = None
+    for name, df in tables.items():
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), zero_is_zero(f).cast("string").alias("value")) for f in df.schema.fields])
+        one = df.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+        one = one.withColumn("table_name", F.lit(name))
+        counts = one if counts is None else counts.unionByName(one)
+    key = ["table_name", "column_name"]
+    counts = stored(counts, "value-counts")
+    real = F.col("value").isNotNull()
+    found = counts.groupBy(*key).agg(
+        F.sum(F.when(~real, F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"), F.max(F.when(real, F.col("n"))).alias("top_count")
+    )
+    texts = found.join(meta.where("is_text"), key).select(*key, F.col("top_count").alias("n"))
+    top = counts.where(real).join(F.broadcast(texts), [*key, "n"]).groupBy(*key).agg(F.min("value").alias("top_value"))
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return meta.join(found, key, "left").join(top, key, "left").select(*key, none("nulls"), none("distinct_values"), none("top_count"), "top_value")
+
+
+def profile_columns(spark: SparkSession, base: str, names: Sequence[str] = (*TABLES, "chart_pages", "dimension_lines")) -> DataFrame:
+    return value_profile(spark, {n: read_table(spark, base, n) for n in names})
+
+
 def profile_tables(spark: SparkSession, base: str, names: Sequence[str] = tuple(TABLES)) -> DataFrame:
     return profile(spark, {n: read_table(spark, base, n) for n in names})
 
@@ -54,3 +87,16 @@ n AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FR
 SELECT c.table_name, c.column_name, c.ordinal, c.data_type, n.row_count, c.column_count
 FROM c JOIN n ON c.table_name = n.table_name
 """
+
+_CELLS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, column_name, value FROM (SELECT COLUMNS(*)::VARCHAR FROM {t}) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))"
+    for t in (*TABLES, "chart_pages", "dimension_lines")
+)
+PROFILE_COLUMNS_SQL = f"""
+WITH n AS (SELECT table_name, column_name, value, count(*) AS n FROM ({_CELLS}) GROUP BY ALL),
+f AS (SELECT table_name, column_name, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS nulls, count(value) AS distinct_values,
+             coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count,
+             first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value FROM n GROUP BY ALL)
+SELECT f.* EXCLUDE (top_value), CASE WHEN c.data_type = 'VARCHAR' THEN top_value END AS top_value
+FROM f JOIN information_schema.columns c ON f.table_name = c.table_name AND f.column_name = c.column_name
+"""

@@ -12,3 +12,15 @@ from tests.conftest import assert_same_rows, dataset, duck
 def test_profile_matches_sql(spark, name):
     base = dataset(name)
     assert_same_rows(catalog.profile_tables(spark, base), duck(base, catalog.PROFILE_TABLES_SQL))
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_value_profile_matches_sql(spark, name):
+    base = dataset(name)
+    assert_same_rows(catalog.profile_columns(spark, base), duck(base, catalog.PROFILE_COLUMNS_SQL))
+
+
+def test_value_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    found = catalog.value_profile(spark, {"empty": empty}).orderBy("column_name").collect()
+    assert [tuple(r) for r in found] == [("empty", "a", 0, 0, 0, None), ("empty", "b", 0, 0, 0, None)]
