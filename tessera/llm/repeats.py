@@ -13,6 +13,10 @@ offset, and only the suffixes from these anchors are compared.
 3. The runs of a bucket are merged by a tree of losers, which also gives the
    prefix that neighbours share.  Windows are equal if what follows the anchor
    lies in a stretch of suffixes that share enough, and what precedes it is equal.
+4. An anchor in the midst of very many different texts, such as the edge of a
+   passage that all pages of a site carry, has too many suffixes for one task.
+   Its windows are compared by hash instead: every task settles those that it
+   sees twice, and passes each different one on once.
 """
 
 from __future__ import annotations
@@ -22,14 +26,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import stored, without
+from tessera.llm.frames import in_parts, stored, without
 from tessera.llm.merging import decoded, front_coded, merged
 
 _STRETCH = 1 << 19
 _POSITION_BITS = 20
+_TEXT_AT_ONCE = 1 << 21
 _TABLE = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -82,22 +87,31 @@ def anchors(content: bytes, window: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def window_hashes(content: bytes, window: int) -> np.ndarray:
+    """Hash of the window that begins at each byte of a text."""
+    found = [np.zeros(0, dtype=np.uint64)]
+    for begin in range(0, len(content) - window + 1, _STRETCH):
+        part = np.frombuffer(content, dtype=np.uint8)[begin : begin + _STRETCH + window - 1]
+        with np.errstate(over="ignore"):
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(_TABLE[part] * _UP[: len(part)])])
+            found.append(_mixed((sums[window:] - sums[:-window]) * _DOWN[: len(part) - window + 1]))
+    return np.concatenate(found)
+
+
 def _bytes(text) -> bytes:
     return (text.as_py() or "").encode()
 
 
 def _find_anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                found = [anchors(_bytes(t), window) for t in part.column("text")]
-                keys = np.repeat(part.column("_key").to_numpy(), [len(f) for f in found])
-                columns = np.concatenate(found).T
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
-                    names=["_key", "gram", "around", "place", "first", "last"],
-                )
+        for batch in in_parts(batches, _TEXT_AT_ONCE):
+            found = [anchors(_bytes(t), window) for t in batch.column("text")]
+            keys = np.repeat(batch.column("_key").to_numpy(), [len(f) for f in found])
+            columns = np.concatenate(found).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
+                names=["_key", "gram", "around", "place", "first", "last"],
+            )
 
     return run
 
@@ -163,6 +177,66 @@ def _merge_runs(window: int):
     return run
 
 
+def _compare_windows(window: int):
+    """Windows (hash, _key, start) of the anchors in ``wanted``, each different one once for every part of a batch.
+
+    Those that a part holds twice are settled: their stretches come as rows
+    (_key, start, end) without a hash, and the window goes on without a text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches, _TEXT_AT_ONCE):
+            hashes, starts, rows = [], [], []
+            for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted").to_pylist())):
+                of_text = window_hashes(_bytes(text), window)
+                edges = np.zeros(len(of_text) + 1, dtype=np.int64)
+                np.add.at(edges, [w["first"] for w in wanted], 1)
+                np.add.at(edges, [w["last"] + 1 for w in wanted], -1)
+                own = np.flatnonzero(np.cumsum(edges[:-1]))
+                hashes.append(of_text[own])
+                starts.append(own)
+                rows.append(np.full(len(own), row))
+            if not rows:
+                continue
+            start, row = np.concatenate(starts), np.concatenate(rows)
+            different, one, which, times = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+            key = batch.column("_key").to_numpy()
+            settled = np.flatnonzero(times[which] > 1)
+            new = np.flatnonzero((np.diff(start[settled], prepend=-2) != 1) | (np.diff(row[settled], prepend=-1) != 0))
+            begin, end = settled[new], settled[np.append(new[1:], len(settled)) - 1] if len(new) else settled[:0]
+            hash_ = pa.concat_arrays([pa.nulls(len(begin), pa.int64()), pa.array(different.view(np.int64))])
+            keys = pa.array(np.append(key[row[begin]], key[row[one]]), mask=np.append(np.zeros(len(begin), bool), times > 1))
+            yield pa.RecordBatch.from_arrays(
+                [hash_, keys, pa.array(np.append(start[begin], start[one])), pa.array(np.append(start[end], start[one]) + window)],
+                names=["hash", "_key", "start", "end"],
+            )
+
+    return run
+
+
+def _spans_by_hash(texts: DataFrame, window: int) -> DataFrame:
+    """Repeated stretches (_key, start, end) of ``texts`` among the windows of the anchors in ``wanted``."""
+    seen = stored(texts.mapInArrow(_compare_windows(window), "hash long, _key long, start long, end long"), "windows")
+    owner = F.when(F.col("_key").isNotNull(), F.struct("_key", "start", "end"))
+    again = seen.where("hash is not null").groupBy("hash").agg(F.count("*").alias("n"), F.collect_list(owner).alias("owners")).where("n > 1")
+    return seen.where("hash is null").drop("hash").union(again.select(F.explode("owners").alias("o")).select("o.*"))
+
+
+def _with_counts(found: DataFrame, total: int) -> DataFrame:
+    """``found`` with what is known of all anchors with the same string, for strings that occur more than once.
+
+    A string that makes up more than one row in ten thousand is dealt to
+    several tasks; there are fewer than ten thousand of these, so their list is broadcast.
+    """
+    share = total // 10_000 + 1
+    grams = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+    grams = stored(grams.where("n > 1").withColumn("parts", F.ceil(F.col("n") / share)), "anchor-strings")
+    often = F.broadcast(grams.where("parts > 1").select("gram", "parts"))
+    dealt = found.groupBy("_key", "gram", "place", "first", "last").agg((F.count("*") > 1).alias("copied")).join(often, "gram", "left")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("_key", "place"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    return dealt.join(grams.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))), ["gram", "part"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
@@ -185,31 +259,37 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 400, most_merged: int = 100_000) -> DataFrame:
     """``docs`` without text, with ``kept``, the bytes that stay, and ``removed``, the stretches cut out (start, end).
 
     Texts count as UTF-8 bytes (null: empty).  A byte goes if it lies in a
     string of ``window`` bytes that also begins anywhere else, in the same text
     or another; strings are judged on the input, overlaps included.  All
     occurrences go.  Repeated rows are repeats of each other.  Columns other
-    than text are kept, but for those named like one added here.
+    than text are kept, but for those named like one added here.  Up to
+    ``most_merged`` suffixes that begin alike are merged in one task; where
+    there are more, their windows are compared by hash, with the same result.
     """
     docs = without(docs, ["kept", "removed", "spans", "wanted", "_key"]).withColumn("_key", F.xxhash64(F.coalesce("text", F.lit("")), *[F.col(c) for c in ("doc_id",) if c in docs.columns]))
     found = stored(
         docs.select("_key", "text").mapInArrow(_find_anchors(window), "_key long, gram long, around long, place long, first long, last long"),
         "anchors",
     )
-    grams = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")).where("n > 1")
-    found = found.groupBy("_key", "gram", "place", "first", "last").agg((F.count("*") > 1).alias("copied")).join(grams, "gram")
-    again = stored(found.withColumn("alike", F.col("low") == F.col("high")).drop("low", "high", "n"), "repeated-anchors")
-    alike = again.where("alike or copied").select("_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
+    again = _with_counts(found, found.count()).withColumn("alike", F.col("low") == F.col("high"))
+    again = stored(again.select("_key", "gram", "place", "first", "last", "copied", "alike", "n"), "repeated-anchors")
+    spans = again.where("alike or copied").select("_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
+
+    def texts(which: Column) -> DataFrame:
+        """Texts with those of their anchors that are still to be compared."""
+        wanted = again.where(~F.col("alike") & which).groupBy("_key").agg(F.collect_list(F.struct("gram", "place", "first", "last")).alias("wanted"))
+        return docs.select("_key", "text").join(wanted, "_key")
 
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = again.where("not alike").groupBy("_key").agg(F.collect_list(F.struct("gram", "place", "first", "last")).alias("wanted"))
-    texts = docs.select("_key", "text").join(wanted, "_key")
-    runs = texts.mapInArrow(_make_runs(window, buckets), "bucket int, run binary")
-    merged_ = runs.repartition(buckets, "bucket").mapInArrow(_merge_runs(window), "_key long, start long, end long")
-    spans = stored(merged_.union(alike), "repeats").groupBy("_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    runs = texts(F.col("n") <= most_merged).mapInArrow(_make_runs(window, buckets), "bucket int, run binary")
+    spans = spans.union(runs.repartition(buckets, "bucket").mapInArrow(_merge_runs(window), "_key long, start long, end long"))
+    if not again.where(~F.col("alike") & (F.col("n") > most_merged)).isEmpty():
+        spans = spans.union(_spans_by_hash(texts(F.col("n") > most_merged), window))
+    spans = stored(spans, "repeats").groupBy("_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     joined = docs.join(spans, "_key", "left").drop("_key")
     others = [f for f in joined.schema if f.name not in ("text", "spans")]
