@@ -1,7 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints, found with a Gray-order index.
 
-Fingerprints that differ in at most ``max_bits`` bits agree entirely in one of
-``max_bits + 1`` blocks, so each fingerprint is dealt to one group per block.
+Cut into blocks, fingerprints that differ in at most ``max_bits`` bits agree
+entirely in all but ``max_bits`` of them.  Each fingerprint is dealt to one group
+for every choice of so many blocks; the more fingerprints there are, the more
+blocks, and so the longer the key of a group.
 A group is sorted by Gray rank, which puts similar bit patterns side by side,
 and a binary tree is laid over it.  A node holds the bits that all its
 fingerprints share.  Two nodes whose shared bits already differ too often are
@@ -12,6 +14,8 @@ are linked as a whole.  Only what lies between is looked at more closely.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,7 @@ from tessera.llm.components import components, join_labels
 from tessera.llm.frames import stored, without
 
 _PAIRS_AT_ONCE = 1 << 20
+_MOST_GROUPS = 100
 _SEED = 42
 
 
@@ -123,7 +128,22 @@ class GrayIndex:
         return labels
 
 
-def _links(max_bits: int):
+def key_masks(n: int, max_bits: int, group_size: int) -> list[int]:
+    """Bits that make up the keys of the groups of ``n`` fingerprints.
+
+    Any two fingerprints at most ``max_bits`` apart agree in all bits of a mask.
+    Groups hold about ``group_size`` at most, unless that takes more than a
+    hundred keys for each fingerprint.
+    """
+    blocks = max_bits + 1
+    while n > group_size << (64 * (blocks - max_bits) // blocks) and comb(blocks + 1, max_bits) <= _MOST_GROUPS:
+        blocks += 1
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    parts = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    return [sum(chosen) for chosen in combinations(parts, blocks - max_bits)]
+
+
+def _links(max_bits: int, masks: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = [b for b in batches if b.num_rows]
         if not received:
@@ -131,9 +151,9 @@ def _links(max_bits: int):
         table = pa.Table.from_batches(received)
         code = table["code"].to_numpy().view(np.uint64)
         block = table["block"].to_numpy()
-        order = np.lexsort([_gray_rank(code), block])
-        code, block, doc_id = code[order], block[order], table["doc_id"].to_numpy()[order]
-        key = code >> np.uint64(64 - 64 // (max_bits + 1))
+        key = code & np.array(masks, dtype=np.uint64)[block]
+        order = np.lexsort([_gray_rank(code), key, block])
+        code, block, key, doc_id = code[order], block[order], key[order], table["doc_id"].to_numpy()[order]
         group = np.cumsum(np.concatenate([[0], (key[1:] != key[:-1]) | (block[1:] != block[:-1])]))
         labels = GrayIndex(code, group).groups_within(max_bits)
         tied = labels != np.arange(len(labels))
@@ -142,7 +162,7 @@ def _links(max_bits: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, group_size: int = 4096) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document of ``docs`` (doc_id, text).
 
     Texts are lower-cased (A to Z) and split at ASCII white space; a text of
@@ -151,26 +171,20 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     ``max_bits`` bits; component_id is the smallest doc_id reachable by links,
     the document's own included.  Repeated rows give repeated results.  Equal
     fingerprints are searched for once, however many documents share them.
+    ``group_size`` is about how many of them are searched together at most.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    width = 64 // (max_bits + 1)
-    turned = [
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftleft("fingerprint", i * width).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - i * width) if i else F.lit(0)).alias("code"),
-        )
-        for i in range(max_bits + 1)
-    ]
+    masks = key_masks(distinct.count(), max_bits, group_size)
+    signed = np.array(masks, dtype=np.uint64).view(np.int64).tolist()
+    keys = [F.struct(F.lit(i).alias("block"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed)]
     dealt = (
         distinct.where("first_id is not null")
-        .select(F.explode(F.array(*turned)).alias("t"), "first_id")
-        .select("t.block", "t.code", F.col("first_id").alias("doc_id"))
-        .withColumn("key", F.shiftrightunsigned("code", 64 - width))
-        .repartition("block", "key")
-        .drop("key")
+        .select(F.explode(F.array(*keys)).alias("k"), F.col("fingerprint").alias("code"), F.col("first_id").alias("doc_id"))
+        .repartition("k.block", "k.key")
+        .select("k.block", "code", "doc_id")
     )
-    found = components(dealt.mapInArrow(_links(max_bits), "a long, b long"))
+    found = components(dealt.mapInArrow(_links(max_bits, masks), "a long, b long"))
     named = distinct.join(found, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
     )
