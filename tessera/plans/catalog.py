@@ -6,8 +6,11 @@ row counts are one aggregate per table, unioned into a single plan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ TABLES = [
     "purchases", "menu", "members", "invoice", "invoice_line", "track", "covid_deaths", "covid_vaccinations",
     "housing", "matches", "deliveries", "snapshot_lines",
 ]
+# The different values of all columns are dealt to at least so many tasks, each of which holds its share in memory.
+LEAST_PARTS = 200
 
 
 def profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,32 +43,53 @@ def profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each value occurs in each column of a batch; columns are named by their numbers."""
+    for batch in batches:
+        for name, cells in zip(batch.schema.names, batch.columns):
+            found = pc.value_counts(cells)
+            column = pa.array(np.full(len(found), int(name), dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([column, found.field("values"), found.field("counts")], names=["column", "value", "n"])
+
+
 def value_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of ``tables`` its nulls, different values and most frequent value, all exact.
 
-    Values are counted as text, one aggregate per table that Spark combines
-    before the shuffle; what is left meets per column.  The most frequent value
-    is given for text columns only, ties to the smallest.
+    Values are counted as text, batch by batch before the shuffle: a frequent
+    value is shuffled once a batch only, and a task that reads a large file of
+    different texts never holds them all.  The most frequent value is given for
+    text columns only, ties to the smallest.
     """
-    columns = [(name, f.name, f.dataType.simpleString() == "string") for name, df in tables.items() for f in df.schema.fields]
-    meta = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
+    fields = [(name, f) for name, df in tables.items() for f in df.schema.fields]
+    is_text = [f.dataType.simpleString() == "string" for _, f in fields]
+    meta = spark.createDataFrame(
+        [(i, name, f.name, is_text[i]) for i, (name, f) in enumerate(fields)], "column int, table_name string, column_name string, is_text boolean"
+    )
     zero_is_zero = lambda f: F.col(f.name) + 0.0 if f.dataType.simpleString() in ("double", "float") else F.col(f.name)
     counts = None
-    for name, df in tables.items():
-        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), zero_is_zero(f).cast("string").alias("value")) for f in df.schema.fields])
-        one = df.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("n"))
-        one = one.withColumn("table_name", F.lit(name))
+    for table, df in tables.items():
+        cells = df.select(*[zero_is_zero(f).cast("string").alias(str(i)) for i, (name, f) in enumerate(fields) if name == table])
+        one = cells.mapInArrow(_count_batches, "column int, value string, n long")
         counts = one if counts is None else counts.unionByName(one)
-    key = ["table_name", "column_name"]
+    # dealt out first, else Spark would gather the values of each task before the shuffle too
+    parts = max(LEAST_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = counts.repartition(parts, "column", "value").groupBy("column", "value").agg(F.sum("n").alias("n"))
     counts = stored(counts, "value-counts")
     real = F.col("value").isNotNull()
-    found = counts.groupBy(*key).agg(
+    found = counts.groupBy("column").agg(
         F.sum(F.when(~real, F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"), F.max(F.when(real, F.col("n"))).alias("top_count")
     )
-    texts = found.join(meta.where("is_text"), key).select(*key, F.col("top_count").alias("n"))
-    top = counts.where(real).join(F.broadcast(texts), [*key, "n"]).groupBy(*key).agg(F.min("value").alias("top_value"))
+    found = stored(found, "column-counts")
+    texts = found.join(meta.where("is_text"), "column").select("column", F.col("top_count").alias("n"))
+    # one smallest text per column without grouping, since grouping would sort the texts
+    smallest = counts.where(real).join(F.broadcast(texts), ["column", "n"]).agg(
+        F.count(F.lit(1)), *[F.min(F.when(F.col("column") == i, F.col("value"))).alias(str(i)) for i, text in enumerate(is_text) if text]
+    )
+    top_value = F.coalesce(F.lit(None).cast("string"), *[F.when(F.col("column") == i, F.col(str(i))) for i, text in enumerate(is_text) if text])
     none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return meta.join(found, key, "left").join(top, key, "left").select(*key, none("nulls"), none("distinct_values"), none("top_count"), "top_value")
+    return meta.join(found, "column", "left").crossJoin(F.broadcast(smallest)).select(
+        "table_name", "column_name", none("nulls"), none("distinct_values"), none("top_count"), top_value.alias("top_value")
+    )
 
 
 def profile_columns(spark: SparkSession, base: str, names: Sequence[str] = (*TABLES, "chart_pages", "dimension_lines")) -> DataFrame:
